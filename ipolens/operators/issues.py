@@ -140,21 +140,35 @@ def pivot_issue_info(detail_docs: DataFrame) -> DataFrame:
     )
 
 
-def detail_summaries(validated_details: DataFrame) -> DataFrame:
+def staged_details(validated_details: DataFrame) -> DataFrame:
+    """Detail payloads parsed once: status, ``doc_kind``, the body only when
+    rejected, and for ok objects the 14 ``attrs``, ``has_info`` and ``bids``."""
+    obj = (F.col("status") == "ok") & (F.col("doc_kind") == "object")
+    keep = [c for c in validated_details.columns if c not in ("body", "doc", "doc_kind", "status")]
+    return validated_details.select(
+        *keep, "status", "doc_kind",
+        F.when(F.col("status") != "ok", F.col("body")).alias("body"),
+        F.when(obj, issue_attributes(F.col("doc"))).alias("attrs"),
+        F.when(obj, has_issue_info(F.col("doc"))).alias("has_info"),
+        F.when(obj, bid_items(F.col("doc"))).alias("bids"),
+    )
+
+
+def detail_summaries(staged: DataFrame) -> DataFrame:
     """Per symbol: the number of detail fetches (any series or state) and the
     winning valid payload of each series, latest fetch first, then larger id.
 
-    ``validated_details`` are all detail payload rows with their ``status``,
-    ``doc`` and ``doc_kind``; a payload is valid when it is an ok JSON object.
-    One aggregate computes everything, and each winner carries its attributes
-    and bid items, so later steps need no join back to the payload table.
+    ``staged`` holds every detail payload row (:func:`staged_details`); a
+    payload is valid when it is an ok JSON object. One aggregate computes
+    everything, and each winner carries its attributes and bid items, so later
+    steps need no join back to the payload table.
     """
     valid = (F.col("status") == "ok") & (F.col("doc_kind") == "object")
     payload = F.struct(
         F.col("fetch_id").cast("long").alias("fetch_id"),
         F.col("series").alias("series"),
-        issue_attributes(F.col("doc")).alias("attrs"),
-        bid_items(F.col("doc")).alias("bids"),
+        F.col("attrs").alias("attrs"),
+        F.col("bids").alias("bids"),
     )
     order = F.struct("fetched_at", "fetch_id")
 
@@ -162,7 +176,7 @@ def detail_summaries(validated_details: DataFrame) -> DataFrame:
         pick = valid & (F.col("series") == series)
         return F.max_by(F.when(pick, payload), F.when(pick, order))
 
-    return validated_details.groupBy("symbol").agg(
+    return staged.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("attempts"),
         winner("EQ").alias("eq"),
         winner("SM").alias("sm"),

@@ -51,8 +51,8 @@ def issues(spark: SparkSession, root: str) -> DataFrame:
 
 def attached_from(issues_df: DataFrame, details: DataFrame) -> DataFrame:
     """Issues joined to their per-symbol detail summary."""
-    summaries = I.detail_summaries(P.validated(details.select("fetch_id", "symbol", "series", "fetched_at", "body")))
-    return I.attach_details(issues_df, summaries)
+    staged = I.staged_details(P.validated(details.select("fetch_id", "symbol", "series", "fetched_at", "body")))
+    return I.attach_details(issues_df, I.detail_summaries(staged))
 
 
 def attached(spark: SparkSession, root: str) -> DataFrame:
@@ -109,5 +109,22 @@ def listed_rows(enriched_df: DataFrame) -> DataFrame:
     )
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and read it back.
+
+    Analyses scan their input several times (range sampling, quantile ranks,
+    one-row statistics); reading a checkpoint instead of the plan keeps the
+    JSON parsing to one pass and cuts the lineage, so a lost executor only
+    recomputes from the written table.
+    """
+    return df.checkpoint(eager=True)
+
+
 def listed(spark: SparkSession, root: str) -> DataFrame:
-    return listed_rows(enriched(spark, root))
+    """Listed rows, materialized once for the analyses that read them."""
+    return materialized(listed_rows(enriched(spark, root)))
+
+
+def equity(spark: SparkSession, root: str) -> DataFrame:
+    """Equity rows with ``listed``, materialized once."""
+    return materialized(equity_rows(enriched(spark, root)))

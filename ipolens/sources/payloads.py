@@ -85,33 +85,55 @@ def rejected(df: DataFrame, id_col: str, source: str) -> DataFrame:
     )
 
 
-def parse_issue_list(list_payloads: DataFrame) -> DataFrame:
-    """One row per issue record of the ok JSON-array list pages.
+_LIST_DDL = ", ".join(f"`{k}` string" for k in [*LIST_FIELDS, "companyName", "company"])
 
-    A record is an object element with a non-null, non-empty ``symbol``;
-    ``position`` is its 0-based index. Values stay as stored text; the company
-    name is ``companyName``, else ``company``, else the symbol.
-    """
-    ddl = ", ".join(f"`{k}` string" for k in [*LIST_FIELDS, "companyName", "company"])
-    docs = validated(list_payloads.select("payload_id", "fetched_at", "body")).filter(
-        (F.col("status") == OK) & (F.col("doc_kind") == "array")
+
+def list_records(doc):
+    """Issue records of a list document as ``array<struct<position, symbol,
+    company_name, ...>>``: object elements with a non-null, non-empty symbol,
+    ``position`` being the 0-based index. The company name is ``companyName``,
+    else ``company``, else the symbol."""
+    items = F.transform(
+        as_array(doc, "$"), lambda x, i: F.struct(i.alias("position"), as_struct(x, _LIST_DDL).alias("r"))
     )
-    rec = F.col("rec")
-    return (
-        docs.select("payload_id", "fetched_at", F.posexplode(as_array(F.col("doc"))).alias("position", "item"))
-        .select("payload_id", "fetched_at", "position", as_struct(F.col("item"), ddl).alias("rec"))
-        .filter(rec["symbol"].isNotNull() & (rec["symbol"] != ""))
-        .select(
-            F.col("payload_id").cast("long").alias("payload_id"),
-            F.col("position").cast("int").alias("position"),
-            rec["symbol"].alias("symbol"),
-            F.coalesce(rec["companyName"], rec["company"], rec["symbol"]).alias("company_name"),
-            *[rec[k].alias(v) for k, v in LIST_FIELDS.items() if k != "symbol"],
-            "fetched_at",
-        )
+    kept = F.filter(items, lambda e: e["r"]["symbol"].isNotNull() & (e["r"]["symbol"] != ""))
+    return F.transform(
+        kept,
+        lambda e: F.struct(
+            e["position"].alias("position"),
+            e["r"]["symbol"].alias("symbol"),
+            F.coalesce(e["r"]["companyName"], e["r"]["company"], e["r"]["symbol"]).alias("company_name"),
+            *[e["r"][k].alias(v) for k, v in LIST_FIELDS.items() if k != "symbol"],
+        ),
+    )
+
+
+def staged_lists(list_payloads: DataFrame) -> DataFrame:
+    """List payloads parsed once: status, the body only when rejected, and the
+    ``records`` array of ok JSON-array pages (empty otherwise)."""
+    v = validated(list_payloads.select("payload_id", "fetched_at", "request", "body"))
+    is_array = (F.col("status") == OK) & (F.col("doc_kind") == "array")
+    return v.select(
+        F.col("payload_id").cast("long").alias("payload_id"), "fetched_at", "request", "status",
+        F.when(F.col("status") != OK, F.col("body")).alias("body"),
+        F.when(is_array, list_records(F.col("doc"))).alias("records"),
+    )
+
+
+def records_of(staged: DataFrame) -> DataFrame:
+    """One row per issue record of staged list payloads."""
+    return staged.select("payload_id", "fetched_at", F.explode("records").alias("r")).select(
+        "payload_id", F.col("r.position").cast("int").alias("position"), "r.symbol", "r.company_name",
+        *[f"r.{v}" for k, v in LIST_FIELDS.items() if k != "symbol"], "fetched_at",
     )
 
 
+def parse_issue_list(list_payloads: DataFrame) -> DataFrame:
+    """One row per issue record of the ok JSON-array list pages, values as
+    stored text (see :func:`list_records`)."""
+    return records_of(staged_lists(list_payloads))
+
+
 def issue_info_items(doc):
     """The ``issueInfo`` items of a detail document as ``array<variant>``.
 
@@ -207,14 +229,25 @@ def price_bars(doc):
     )
 
 
+def staged_prices(price_payloads: DataFrame) -> DataFrame:
+    """Price payloads parsed once: status, ``doc_kind``, the body only when
+    rejected, and the ``bars`` array of ok objects."""
+    v = validated(price_payloads)
+    keep = [c for c in price_payloads.columns if c != "body"]
+    return v.select(
+        *keep, "status", "doc_kind",
+        F.when(F.col("status") != OK, F.col("body")).alias("body"),
+        F.when((F.col("status") == OK) & (F.col("doc_kind") == "object"), price_bars(F.col("doc"))).alias("bars"),
+    )
+
+
 def price_documents(price_payloads: DataFrame) -> DataFrame:
     """Price payloads whose body is an ok JSON object, with their parsed ``bars``
     array; the body and document are dropped."""
     return (
-        validated(price_payloads)
+        staged_prices(price_payloads)
         .filter((F.col("status") == OK) & (F.col("doc_kind") == "object"))
-        .withColumn("bars", price_bars(F.col("doc")))
-        .drop("body", "doc", "doc_kind", "status")
+        .drop("body", "doc_kind", "status")
     )
 
 
