@@ -23,8 +23,10 @@ CORRELATION_COLUMNS = ("issue_price", "qib_subscription", "nii_subscription", "r
                        "total_subscription", "day_gain", "week_gain")
 
 
-def hit_rate(gain: Column = F.col("gain")) -> Column:
+def hit_rate(gain: Column | None = None) -> Column:
     """100 times the share of rows with a gain above zero (zero is not a hit)."""
+    if gain is None:
+        gain = F.col("gain")
     return F.avg(F.when(gain > 0, 1.0).otherwise(0.0)) * 100.0
 
 

@@ -308,3 +308,9 @@ def rolling_mean_gain(spark: SparkSession, root: str) -> DataFrame:
     return rolling_mean(rows, "gain", order).select("symbol", "ipo_start_date", "listing_date", "pos",
                                                    "rolling_mean")
 
+
+
+def oracle_statements() -> dict[str, str]:
+    """DuckDB statements over the landed tables (registered as views under
+    their names) that state what some queries return; used as tests."""
+    return {}
