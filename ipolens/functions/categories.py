@@ -75,4 +75,5 @@ def price_bucket_order(price: Column) -> Column:
 
 def price_bucket_label(order: Column) -> Column:
     """Label of a bucket number from :func:`price_bucket_order`."""
-    return F.element_at(F.array(*[F.lit(x) for x in PRICE_BUCKET_LABELS]), order)
+    labels = F.array(*[F.lit(x) for x in PRICE_BUCKET_LABELS])
+    return F.when(order.between(1, len(PRICE_BUCKET_LABELS)), F.element_at(labels, order))
