@@ -87,11 +87,17 @@ def as_struct(v: Column, ddl: str) -> Column:
 
 def json_number_or_text(v: Column, text_to_double) -> Column:
     """Double from a scalar variant: a JSON number as is, a JSON string through
-    ``text_to_double``; anything else NULL."""
+    ``text_to_double``; anything else NULL.
+
+    The text form is tried first; the variant's type is only inspected when
+    that text is not a plain number (exponent forms and non-numbers).
+    """
+    text = F.try_variant_get(v, "$", "string")
+    quick = text_to_double(text)
     kind = F.schema_of_variant(v)
     numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
     return (
         F.when(v.isNull(), F.lit(None).cast("double"))
+        .when(quick.isNotNull(), quick)
         .when(numeric, F.try_variant_get(v, "$", "double"))
-        .when(kind == "STRING", text_to_double(F.try_variant_get(v, "$", "string")))
     )

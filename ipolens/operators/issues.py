@@ -96,7 +96,9 @@ def issue_attributes(doc) -> F.Column:
 
     Titles are stripped and mapped; per column the first mapped item wins,
     even when its value is empty. Values lose outer white space, then all
-    leading and trailing double quotes; a NULL value counts as empty.
+    leading and trailing double quotes; a NULL value counts as empty. One
+    ``transform`` maps and cleans each item once and one ``aggregate`` folds
+    the items into the struct, keeping the first value per column.
     """
     title_map = F.create_map(*[F.lit(x) for kv in ISSUE_INFO_TITLES.items() for x in kv])
     pairs = F.filter(
@@ -107,18 +109,17 @@ def issue_attributes(doc) -> F.Column:
         pairs,
         lambda p: F.struct(
             F.try_element_at(title_map, strip_ws(F.coalesce(p["title"], F.lit("")))).alias("col"),
-            p["value"].alias("value"),
+            strip_quotes(strip_ws(F.coalesce(p["value"], F.lit("")))).alias("value"),
         ),
     )
-    def is_column(name):
-        return lambda m: m["col"] == F.lit(name)
-
-    fields = []
-    for c in ATTRIBUTE_COLUMNS:
-        hit = F.try_element_at(F.filter(mapped, is_column(c)), F.lit(1))
-        value = strip_quotes(strip_ws(F.coalesce(hit["value"], F.lit(""))))
-        fields.append(F.when(hit.isNotNull(), value).alias(c))
-    return F.struct(*fields)
+    empty = F.struct(*[F.lit(None).cast("string").alias(c) for c in ATTRIBUTE_COLUMNS])
+
+    def keep_first(acc, m):
+        return F.struct(*[
+            F.coalesce(acc[c], F.when(m["col"] == F.lit(c), m["value"])).alias(c) for c in ATTRIBUTE_COLUMNS
+        ])
+
+    return F.when(mapped.isNotNull(), F.aggregate(mapped, empty, keep_first))
 
 
 def has_issue_info(doc) -> F.Column:
