@@ -190,3 +190,18 @@ def read_ipo_csv(spark: SparkSession, root: str) -> DataFrame:
     enriched = build_ipo_dataset_job(spark, root, out)
     FS.write_ipo_csv(enriched, f"{out}/enriched_csv")
     return FS.read_ipo_csv(spark, f"{out}/enriched_csv")
+
+
+def scrape_performance_pages_job(pages: DataFrame, out: str) -> DataFrame:
+    """Extract the result rows of every page and write the performance table
+    (nothing when it is empty)."""
+    from ..sources.html import extract_result_rows
+
+    rows = extract_result_rows(pages)
+    if FS.write_staging(rows, f"{out}/performance"):
+        return pages.sparkSession.read.parquet(f"{out}/performance")
+    return rows.limit(0)
+
+
+def scrape_performance_pages(spark: SparkSession, root: str) -> DataFrame:
+    return scrape_performance_pages_job(PL.result_pages(spark, root), FS.workspace(spark, "performance"))
