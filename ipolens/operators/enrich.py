@@ -89,20 +89,29 @@ def _latest(a: Column, b: Column) -> Column:
     return F.when(a.isNull(), b).when(b.isNull(), a).when(a["fetch_id"] >= b["fetch_id"], a).otherwise(b)
 
 
-def window_choices(closes: DataFrame) -> DataFrame:
+def empty_sm_answers(closes: DataFrame) -> DataFrame:
+    """Per (symbol, from_date): the first valid SM payload without window bars."""
+    return (
+        closes.filter((F.col("series") == "SM") & (F.col("n_bars") == 0))
+        .groupBy("symbol", "from_date")
+        .agg(F.min("fetch_id").alias("first_empty_sm"))
+    )
+
+
+def window_choices(closes: DataFrame, earlier_empty: DataFrame | None = None) -> DataFrame:
     """Per (symbol, from_date): the first candidate with a day close and the
     last candidate, for each way a row may use the payloads.
 
     Candidates are payloads with at least one window bar. An SME issue may use
     EQ payloads only when they were fetched after an SM answer without window
     bars; ``eqx_*`` holds those. Each choice is a struct of fetch_id, series,
-    day_close, week_close and n_bars.
+    day_close, week_close and n_bars. ``earlier_empty`` adds empty SM answers
+    seen before (as from :func:`empty_sm_answers`), for incremental runs.
     """
-    empty_sm = (
-        closes.filter((F.col("series") == "SM") & (F.col("n_bars") == 0))
-        .groupBy("symbol", "from_date")
-        .agg(F.min("fetch_id").alias("first_empty_sm"))
-    )
+    empty_sm = empty_sm_answers(closes)
+    if earlier_empty is not None:
+        empty_sm = empty_sm.unionByName(earlier_empty).groupBy("symbol", "from_date").agg(
+            F.min("first_empty_sm").alias("first_empty_sm"))
     cands = closes.filter(F.col("n_bars") > 0).join(empty_sm, ["symbol", "from_date"], "left")
     payload = F.struct("fetch_id", "series", "day_close", "week_close", "n_bars")
     good = F.col("day_close").isNotNull()
@@ -177,9 +186,10 @@ def apply_gains(decided: DataFrame) -> DataFrame:
     return out.select(*[F.col(c).cast(t).alias(c) for c, t in ENRICHED_COLUMNS])
 
 
-def enrich_listing_gains(wide: DataFrame, closes: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+def enrich_listing_gains(wide: DataFrame, closes: DataFrame, days: int = WINDOW_DAYS,
+                         earlier_empty: DataFrame | None = None) -> DataFrame:
     """The wide table with listing-day and first-week closes and gains filled in."""
-    return apply_gains(decide_listing(wide, window_choices(closes), days))
+    return apply_gains(decide_listing(wide, window_choices(closes, earlier_empty), days))
 
 
 def prefer_series(decided: DataFrame) -> DataFrame:
