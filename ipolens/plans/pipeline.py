@@ -19,6 +19,17 @@ from ..operators import wide as W
 from ..sources import payloads as P
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and read it back.
+
+    Analyses scan their input several times (range sampling, quantile ranks,
+    one-row statistics); reading a checkpoint instead of the plan keeps the
+    JSON parsing to one pass and cuts the lineage, so a lost executor only
+    recomputes from the written table.
+    """
+    return df.checkpoint(eager=True)
+
+
 def list_payloads(spark: SparkSession, root: str) -> DataFrame:
     return P.read_landed(spark, root, "list_payloads")
 
@@ -60,8 +71,9 @@ def attached(spark: SparkSession, root: str) -> DataFrame:
 
 
 def details(spark: SparkSession, root: str) -> DataFrame:
-    """Issues with their used detail payload, attributes and bid items."""
-    return I.with_details(attached(spark, root))
+    """Issues with their used detail payload, attributes and bid items,
+    materialized: the wide table reads them twice (issues and bids)."""
+    return materialized(I.with_details(attached(spark, root)))
 
 
 def wide_from_details(details_df: DataFrame) -> DataFrame:
@@ -77,7 +89,8 @@ def wide(spark: SparkSession, root: str) -> DataFrame:
 def price_closes(prices: DataFrame) -> DataFrame:
     """Per valid price payload: window bar count and closes."""
     docs = P.price_documents(prices.select("fetch_id", "symbol", "series", "from_date", "body"))
-    return E.payload_closes(docs)
+    # Materialized: the candidate choice reads the closes twice.
+    return materialized(E.payload_closes(docs))
 
 
 def decided(spark: SparkSession, root: str) -> DataFrame:
@@ -109,17 +122,6 @@ def listed_rows(enriched_df: DataFrame) -> DataFrame:
     )
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it back.
-
-    Analyses scan their input several times (range sampling, quantile ranks,
-    one-row statistics); reading a checkpoint instead of the plan keeps the
-    JSON parsing to one pass and cuts the lineage, so a lost executor only
-    recomputes from the written table.
-    """
-    return df.checkpoint(eager=True)
-
-
 def listed(spark: SparkSession, root: str) -> DataFrame:
     """Listed rows, materialized once for the analyses that read them."""
     return materialized(listed_rows(enriched(spark, root)))
