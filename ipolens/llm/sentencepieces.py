@@ -18,14 +18,13 @@ import hashlib
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 import ahocorasick
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .text import slices
+from .text import with_text_results
 
 SPACE = "▁"
 MAX_WORDS = 1_000_000
@@ -207,26 +206,26 @@ class Codec:
         return self.spell(ids)[1:]
 
 
-def encode_documents(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, model: dict, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
     """Encode and decode every whole text.
 
-    Returns ``doc_id``, ``n_tokens``, ``ids`` (the piece ids, joined by commas)
+    Returns the columns in ``keep``, ``n_tokens``, ``ids`` (the piece ids, joined by commas)
     and ``decoded`` (the text they decode to). A null or empty text has no ids;
     repeated rows are coded each; an empty table gives an empty result; other
     columns are not read.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def start():
         codec = codec_of(sent.value)
-        for batch in slices(batches, "text", 1_000_000):
-            ids, decoded = zip(*map(codec.coded, batch["text"]))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [row.count(",") + bool(row) for row in ids],
-                                "ids": ids, "decoded": decoded})
-
-    key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", docs[text].alias("text")).mapInPandas(
-        coded, f"doc_id {key}, n_tokens long, ids string, decoded string")
+
+        def coded(texts: list[str]) -> list:
+            ids, decoded = zip(*map(codec.coded, texts))
+            return [[row.count(",") + bool(row) for row in ids], ids, decoded]
+
+        return coded
+
+    return with_text_results(docs, start, {"n_tokens": "long", "ids": "string", "decoded": "string"}, keep, text)
 
 
 def token_digests(docs: DataFrame, model: dict) -> DataFrame:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SHINGLE_WORDS = 5
 MAX_WORDS = 300_000
@@ -15,14 +18,43 @@ WORD = re.compile(r"\w+")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(batches: Iterator[pd.DataFrame], column: str, chars: int = 2_000_000) -> Iterator[pd.DataFrame]:
-    """Cut batches so that each holds about ``chars`` characters of text, or one longer row; nulls become empty."""
+ARROW = {"string": pa.string(), "long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "binary": pa.binary()}
+
+
+def sliced(batches: Iterator[pa.RecordBatch], chars: int = 2_000_000) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Cut batches, whose last column is a text, so that each holds about ``chars`` bytes of it or one longer row.
+
+    Yields the other columns and the texts, with empty ones for nulls.
+    """
     for batch in batches:
-        batch[column] = batch[column].fillna("")
-        group = batch[column].str.len().to_numpy(dtype=np.int64).cumsum() // chars
-        starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]) if len(batch) else []
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            yield batch.iloc[start:end]
+        texts = batch.column(batch.num_columns - 1)
+        group = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64).cumsum() // chars
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(batch)]
+        others = batch.select(range(batch.num_columns - 1))
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                yield others.slice(start, end - start), texts.slice(start, end - start).fill_null("").to_pylist()
+
+
+def with_text_results(docs: DataFrame, start: Callable[[], Callable[[list[str]], list]], added: dict[str, str],
+                      keep: Sequence[str] = ("doc_id",), text: str = "text", chars: int = 2_000_000) -> DataFrame:
+    """The columns in ``keep``, followed by results that Python computes from whole texts.
+
+    ``start`` runs once in each task and returns a function from a list of
+    texts to one list or array for each column in ``added``. A kept column of
+    an added name gives way to it.
+    """
+    kept = [name for name in keep if name not in added]
+    fields = ", ".join(f"{name} {kind}" for name, kind in added.items())
+    schema = StructType([*docs.select(*kept).schema, *StructType.fromDDL(fields)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = start()
+        for others, texts in sliced(batches, chars):
+            new = [pa.array(values, ARROW[kind]) for values, kind in zip(results(texts), added.values())]
+            yield pa.RecordBatch.from_arrays([*others.columns, *new], schema.names)
+
+    return docs.select(*kept, docs[text].alias("whole_text")).mapInArrow(run, schema)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
