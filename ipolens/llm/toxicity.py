@@ -161,8 +161,10 @@ def score_toxicity(docs: DataFrame, model: dict | None, keep=("doc_id",), text:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():
-        scorer = WordScores(sent.value) if sent.value else None
-        return lambda texts: [[scorer.score(text) if scorer else 0.0 for text in texts]]
+        if sent.value is None:
+            return lambda texts: [[0.0] * len(texts)]
+        scorer = WordScores(sent.value)
+        return lambda texts: [[scorer.score(text) for text in texts]]
 
     return with_text_results(docs, start, {"score": "double"}, keep, text)
 
