@@ -212,6 +212,15 @@ def redact(text: str, scores: list[float]) -> str:
     return "".join([*out, text[done:]])
 
 
+def redact_documents(docs: DataFrame, scores: list[float], text: str = "text") -> DataFrame:
+    """All columns, the text last, with personal data replaced; a null text becomes empty."""
+
+    def start():
+        return lambda texts: [[redact(value, scores) for value in texts]]
+
+    return with_text_results(docs, start, {text: "string"}, docs.columns, text)
+
+
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind, a digest of the spans always reported, and all spans."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
