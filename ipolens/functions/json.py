@@ -15,11 +15,15 @@ EMPTY, MARKUP, MALFORMED, OK = "empty", "markup", "malformed", "ok"
 _JSON_WS = " \t\n\r"
 
 
+# Closes the array that a body is parsed in.
+_END = "end of body 5f0c2d"
+
+
 def _wrapped(body: Column) -> Column:
     # Spark's JSON parser stops after the first complete value and ignores the
     # rest, so the body is parsed as the first element of a two-element array:
-    # trailing text then either breaks the parse or changes the element count.
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(",null]")))
+    # trailing text then either breaks the parse or keeps the end from its place.
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
 
 
 def with_document(df, body: str = "body"):
@@ -29,8 +33,11 @@ def with_document(df, body: str = "body"):
 
     empty: NULL or ''. markup: starts with '<' (no trimming). malformed: not
     one complete valid JSON value, so white space alone is malformed. ok: any
-    valid JSON value, including ``{}`` and ``[]``.
+    valid JSON value, including ``{}`` and ``[]``. Of a repeated key the last
+    value counts, which is a setting of the session that this turns on. Bodies
+    beyond Spark's limit for variants, 128 MiB, are malformed.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     b = F.col(body)
     w = F.col("_wrapped")
     t = F.btrim(b, F.lit(_JSON_WS))
@@ -44,8 +51,7 @@ def with_document(df, body: str = "body"):
     )
     valid = (
         w.isNotNull()
-        & F.variant_get(w, "$[2]", "variant").isNull()
-        & F.is_variant_null(F.variant_get(w, "$[1]", "variant"))
+        & F.coalesce(F.try_variant_get(w, "$[1]", "string") == _END, F.lit(False))
         & ends_match
     )
     status = (

@@ -21,6 +21,8 @@ from .wide import ENRICHED_COLUMNS, RETURN_COLUMNS, with_return_columns
 WINDOW_DAYS = 15
 # The bar whose close is the first-week close (or the last bar if fewer).
 WEEK_BAR = 5
+# Parts that the payloads of one price window are dealt into before a join.
+KEY_PARTS = 32
 
 
 def pending_enrichment(wide: DataFrame) -> DataFrame:
@@ -112,11 +114,11 @@ def window_choices(closes: DataFrame, earlier_empty: DataFrame | None = None) ->
     if earlier_empty is not None:
         empty_sm = empty_sm.unionByName(earlier_empty).groupBy("symbol", "from_date").agg(
             F.min("first_empty_sm").alias("first_empty_sm"))
-    cands = closes.filter(F.col("n_bars") > 0).join(empty_sm, ["symbol", "from_date"], "left")
+    key = ["symbol", "from_date"]
+    cands = closes.filter(F.col("n_bars") > 0)
     payload = F.struct("fetch_id", "series", "day_close", "week_close", "n_bars")
     good = F.col("day_close").isNotNull()
     eq, sm = F.col("series") == "EQ", F.col("series") == "SM"
-    eqx = eq & (F.col("fetch_id") > F.col("first_empty_sm"))
 
     def first(cond):
         return F.min_by(F.when(cond, payload), F.when(cond, F.col("fetch_id")))
@@ -124,11 +126,21 @@ def window_choices(closes: DataFrame, earlier_empty: DataFrame | None = None) ->
     def last(cond):
         return F.max_by(F.when(cond, payload), F.when(cond, F.col("fetch_id")))
 
-    return cands.groupBy("symbol", "from_date").agg(
+    plain = cands.groupBy(*key).agg(
         first(eq & good).alias("eq_good"), last(eq).alias("eq_last"),
-        first(sm & good).alias("sm_good"), last(sm).alias("sm_last"),
-        first(eqx & good).alias("eqx_good"), last(eqx).alias("eqx_last"),
+        first(sm & good).alias("sm_good"), last(sm).alias("sm_last"))
+    # Only windows with an empty SM answer need its time; the payloads of a
+    # re-polled one are dealt out by their id, each part chooses, then the parts do.
+    dealt = empty_sm.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))))
+    parts = (
+        cands.filter(eq).withColumn("part", F.pmod("fetch_id", F.lit(KEY_PARTS)).cast("int"))
+        .join(dealt, [*key, "part"]).filter(F.col("fetch_id") > F.col("first_empty_sm"))
+        .groupBy(*key, "part").agg(first(good).alias("good"), last(F.lit(True)).alias("last"))
     )
+    after_empty = parts.groupBy(*key).agg(
+        F.min_by("good", F.col("good.fetch_id")).alias("eqx_good"),
+        F.max_by("last", F.col("last.fetch_id")).alias("eqx_last"))
+    return plain.join(after_empty, key, "left")
 
 
 def chosen_payload(series: Column, issue_price: Column) -> Column:

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 # Rows of the rolling mean, and the minimum before it is reported.
 ROLLING_ROWS = 20
 ROLLING_MIN_ROWS = 5
+# Most groups whose statistics are broadcast; more are joined by key.
+BROADCAST_GROUPS = 100_000
 # Rows per block when rolling windows are recomputed over global positions.
 ROLLING_BLOCK_ROWS = 1_000_000
 
@@ -33,10 +35,11 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     For every column in ``extra_sums`` a running total ``cum_<col>`` (over rows
     1 to pos) is added as well. Two shuffles: the range exchange and the
     per-block window; the block offsets are a broadcast table of one row per
-    block.
+    block. Block borders come from a sample of the rows, so the partitioned
+    rows are checkpointed: numbering and sizes must see the same blocks.
     """
     n = blocks or _blocks(df)
-    ranged = df.repartitionByRange(n, *order).withColumn("_block", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *order).withColumn("_block", F.spark_partition_id()).checkpoint()
     local_w = Window.partitionBy("_block").orderBy(*order)
     running = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local", F.row_number().over(local_w)).withColumns(
@@ -62,15 +65,24 @@ def quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, f
     """Exact quantiles of ``value`` per group of ``keys``, linear interpolation
     between order statistics at position ``p x (n - 1)`` (0-based).
 
-    NULL values are ignored; groups with no values are absent. Rows are
+    NULL values are ignored; groups with no values are absent. Without keys
+    there is one group, whose quantiles are NULL if it has no values. Rows are
     ranked by a distributed sort, so a very large group is spread over many
     tasks instead of being held in one. ``probs`` maps output column to p.
     """
-    vals = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("_v")]
-    placed = with_global_position(vals, order, "_pos")
+    # The last key tells equal values apart, so that a frequent one is spread over blocks.
+    vals = df.filter(F.col(value).isNotNull()).select(
+        *keys, F.col(value).cast("double").alias("_v"), F.monotonically_increasing_id().alias("_tie"))
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("_v"), F.col("_tie")]
+    placed = with_global_position(vals, order, "_pos").drop("_tie")
     firsts = placed.groupBy(*keys).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    ranked = placed.join(firsts, list(keys)).withColumn("_rank", F.col("_pos") - F.col("_first"))
+    if keys:
+        firsts = firsts.checkpoint()
+        few = firsts.count() <= BROADCAST_GROUPS
+        ranked = placed.join(F.broadcast(firsts) if few else firsts, list(keys))
+    else:
+        ranked = placed.withColumns({"_first": F.lit(1), "_n": F.lit(firsts.first()["_n"])})
+    ranked = ranked.withColumn("_rank", F.col("_pos") - F.col("_first"))
     needed = F.lit(False)
     aggs = []
     for name, p in probs.items():
@@ -89,9 +101,7 @@ def quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, f
 
 def median_over(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
     """Exact median of ``value`` per group (see :func:`quantiles`)."""
-    if keys:
-        return quantiles(df, keys, value, {"median": 0.5})
-    return quantiles(df.withColumn("_all", F.lit(1)), ["_all"], value, {"median": 0.5}).drop("_all")
+    return quantiles(df, keys, value, {"median": 0.5})
 
 
 def cumulative_mean(df: DataFrame, value: str, order: Sequence[Column]) -> DataFrame:

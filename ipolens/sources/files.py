@@ -12,6 +12,8 @@ from ..operators.wide import ENRICHED_COLUMNS, HEADERS, order_wide
 
 # Date layout of the published CSV.
 CSV_DATE_FORMAT = "dd-MMM-yyyy"
+# Spark trims text in CSV files unless told otherwise.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -56,7 +58,7 @@ def write_ipo_csv(ipos: DataFrame, path: str) -> None:
         v = F.date_format(F.col(c), CSV_DATE_FORMAT) if typ == "date" else F.col(c)
         cols.append(v.alias(HEADERS.get(c, c)))
     order_wide(ipos).select(*cols).write.mode("overwrite").option("header", True).option(
-        "escape", '"').option("encoding", "UTF-8").csv(path)
+        "escape", '"').option("encoding", "UTF-8").options(**KEEP_SPACES).csv(path)
 
 
 def read_ipo_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -64,7 +66,7 @@ def read_ipo_csv(spark: SparkSession, path: str) -> DataFrame:
     are ignored and missing ones become NULL columns. Empty fields are NULL and
     text such as ``NA`` stays text."""
     raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("inferSchema", False).option("enforceSchema", False).csv(path))
+           .option("inferSchema", False).option("enforceSchema", False).options(**KEEP_SPACES).csv(path))
     by_header = {h: c for c, h in HEADERS.items()}
     present = {by_header[h]: h for h in raw.columns if h in by_header}
     cols = []

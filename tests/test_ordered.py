@@ -58,3 +58,25 @@ def test_top_k_ties(spark):
     df = spark.createDataFrame([(1, "b", 5.0), (2, "a", 5.0), (3, "c", 1.0)], "d int, s string, g double")
     got = top_k(df, [F.col("g").desc(), F.col("d"), F.col("s")], 2).orderBy("rank").collect()
     assert [(r["rank"], r["d"]) for r in got] == [(1, 1), (2, 2)]
+
+
+def test_positions_hold_for_many_rows_and_wide_tables(spark):
+    n = 50_000
+    df = (spark.range(n).select((F.col("id") * 7919 % n).alias("v"), F.rand(3).alias("gain"),
+                                F.repeat(F.lit("x"), 50).alias("text")))
+    for parts, blocks in ((3, 8), (16, 5)):
+        rolled = rolling_mean(df.repartition(parts), "gain", [F.col("v")], block_rows=7_000).select("v", "pos", "rolling_mean", "gain")
+        rows = sorted(rolled.collect())
+        assert [r["pos"] for r in rows] == list(range(1, n + 1))
+        gains = np.array([r["gain"] for r in rows])
+        total = np.r_[0, np.cumsum(gains)]
+        want = (total[20:] - total[:-20]) / 20
+        assert np.allclose([r["rolling_mean"] for r in rows[19:]], want)
+        placed = with_global_position(df.repartition(parts), [F.col("v")], blocks=blocks)
+        assert placed.filter("pos != v + 1").count() == 0
+
+
+def test_quantiles_of_one_frequent_value_and_of_none(spark):
+    df = spark.range(20_000).select(F.when(F.col("id") % 10 == 0, F.col("id").cast("double")).otherwise(1.0).alias("v"))
+    assert quantiles(df, [], "v", {"median": 0.5}).first()["median"] == 1.0
+    assert quantiles(df.filter("v < 0"), [], "v", {"median": 0.5}).first()["median"] is None
