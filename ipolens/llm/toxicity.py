@@ -80,7 +80,7 @@ class SubwordModel:
 def learn_toxicity(texts: list[str], toxic: list[int]) -> dict | None:
     """Vectors, reduced to what each n-gram adds to a score, and the calibration of document scores.
 
-    A quarter of the documents only serves calibration. Without documents of
+    A quarter of the documents of each label only serves calibration. Without documents of
     both labels there is nothing to learn and the result is None.
     """
     words = [WORD.findall(text.lower()) for text in texts]
@@ -88,7 +88,10 @@ def learn_toxicity(texts: list[str], toxic: list[int]) -> dict | None:
     labels = np.array([toxic[i] for i in kept], int)
     if min(np.bincount(labels, minlength=2)) < 8:
         return None
-    learned = np.arange(len(kept)) % 4 != 3
+    order = np.zeros(len(kept), int)  # of each document among those of its label
+    for value in (0, 1):
+        order[labels == value] = np.arange((labels == value).sum())
+    learned = order % 4 != 3
     ids: dict[str, int] = {}
     rows, owners = [], []
     for document, i in enumerate(kept):
