@@ -54,6 +54,12 @@ def with_weights(train: DataFrame) -> DataFrame:
     return train.join(F.broadcast(w), "label", "left")
 
 
+def in_fixed_layout(train: DataFrame, rows: int = 100_000) -> DataFrame:
+    """The rows in partitions that only their positions decide: trees draw
+    their samples by partition, so the same seed then gives the same model."""
+    return train.repartition(train.count() // rows + 1, "pos").sortWithinPartitions("pos")
+
+
 def fit(kind: str, train: DataFrame) -> PipelineModel:
     """Fit ``logistic``, ``forest`` or ``boosting`` with its preprocessing."""
     stages = preprocessing_stages(train)
@@ -61,9 +67,9 @@ def fit(kind: str, train: DataFrame) -> PipelineModel:
     if kind == "logistic":
         est = logistic(train.count())
     elif kind == "forest":
-        est, data = forest(), with_weights(train)
+        est, data = forest(), in_fixed_layout(with_weights(train))
     elif kind == "boosting":
-        est = boosting()
+        est, data = boosting(), in_fixed_layout(train)
     else:
         raise ValueError(f"unknown model kind {kind!r}")
     return Pipeline(stages=[*stages, est.setLabelCol("label").setFeaturesCol("features")]).fit(data)
@@ -79,9 +85,17 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def feature_importance(model: PipelineModel, k: int = 7) -> DataFrame:
-    """The ``k`` largest impurity importances of a tree model, ranked; ties by
-    feature position. The importance vector is model-sized."""
-    imp = model.stages[-1].featureImportances.toArray().tolist()
+    """The ``k`` largest importances, ranked; ties by feature position.
+
+    Trees have impurity importances. The features of the logistic model are
+    scaled, so the shares of their absolute weights serve.
+    """
+    fitted = model.stages[-1]
+    if hasattr(fitted, "coefficients"):
+        weights = abs(fitted.coefficients.toArray())
+        imp = (weights / (weights.sum() or 1.0)).tolist()
+    else:
+        imp = fitted.featureImportances.toArray().tolist()
     ranked = sorted(range(len(FEATURES)), key=lambda i: (-imp[i], i))[:k]
     rows = [(r + 1, FEATURES[i], float(imp[i])) for r, i in enumerate(ranked)]
     from pyspark.sql import SparkSession
