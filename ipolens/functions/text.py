@@ -30,13 +30,6 @@ def null_sentinel(col: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     return F.when(col.isin(list(tokens)), F.lit(None).cast("string")).otherwise(col)
 
 
-def null_sentinels(df, cols=None, tokens: tuple[str, ...] = NULL_TOKENS):
-    """Apply :func:`null_sentinel` to ``cols`` (default: every string column)."""
-    if cols is None:
-        cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    return df.withColumns({c: null_sentinel(F.col(c), tokens) for c in cols})
-
-
 def strip_quotes(col: Column) -> Column:
     """Remove every leading and trailing double quote."""
     return F.regexp_replace(col, r'^"+|"+$', "")

@@ -57,19 +57,6 @@ ISSUE_TEXT_COLUMNS = (
 )
 
 
-def with_issue_dates(records: DataFrame) -> DataFrame:
-    """Parsed ``start_date``, ``end_date`` and ``listing_date_parsed``, plus
-    ``ipo_year`` and ``ipo_month`` of the start date."""
-    return records.withColumns({
-        "start_date": parse_date(F.col("ipo_start_date")),
-        "end_date": parse_date(F.col("ipo_end_date")),
-        "listing_date_parsed": parse_date(F.col("listing_date")),
-    }).withColumns({
-        "ipo_year": F.year("start_date"),
-        "ipo_month": F.month("start_date"),
-    })
-
-
 def latest_issues(records: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     """One row per (symbol, start_date) for issues starting in ``first_year`` or later.
 
@@ -235,6 +222,6 @@ def used_bids(details: DataFrame) -> DataFrame:
 def issue_bids(details: DataFrame) -> DataFrame:
     """Staging bid rows: each used payload's items with the issue's company name."""
     return details.select(
-        "symbol", "start_date", "company_name", "fetch_id", F.explode("bids").alias("b")
-    ).select("symbol", "start_date", "company_name", "fetch_id", F.col("b.seq").cast("int").alias("seq"),
+        "symbol", "start_date", "company_name", "fetch_id", F.col("series_used").alias("series"), F.explode("bids").alias("b")
+    ).select("symbol", "start_date", "company_name", "fetch_id", "series", F.col("b.seq").cast("int").alias("seq"),
              "b.category", "b.shares_offered", "b.shares_bid", "b.subscription")

@@ -21,6 +21,7 @@ from ..operators import enrich as E
 from ..operators import issues as I
 from ..operators import wide as W
 from ..operators.ordered import cumulative_mean, rolling_mean
+from ..operators.prices import price_history
 from ..sources import files as FS
 from ..sources import payloads as P
 from . import pipeline as PL
@@ -61,10 +62,19 @@ def build_ipo_table_job(details: DataFrame, out: str) -> DataFrame:
     return wide
 
 
+def build_price_history_job(prices: DataFrame, out: str) -> DataFrame:
+    """Write rejected price payloads and the daily price table."""
+    staged = FS.write_table(P.staged_prices(prices, P.PRICE_FIGURES), f"{out}/staging/price_payloads")
+    FS.write_table(_rejects(staged, "price_payloads", "fetch_id"), f"{out}/rejects/price_payloads")
+    return FS.write_table(price_history(staged), f"{out}/prices")
+
+
 def _latest_snapshot(spark: SparkSession, out: str):
     try:
         runs = spark.read.parquet(f"{out}/snapshots").select("run").distinct().collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if not runs:
         return None
@@ -205,3 +215,8 @@ def scrape_performance_pages_job(pages: DataFrame, out: str) -> DataFrame:
 
 def scrape_performance_pages(spark: SparkSession, root: str) -> DataFrame:
     return scrape_performance_pages_job(PL.result_pages(spark, root), FS.workspace(spark, "performance"))
+
+
+def build_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """The daily price table of all landed price payloads."""
+    return build_price_history_job(PL.price_payloads(spark, root), FS.workspace(spark, "prices"))

@@ -316,9 +316,3 @@ def performance_cross_check(spark: SparkSession, root: str) -> DataFrame:
     from ..sources.html import extract_result_rows
 
     return cross_check(PL.listed(spark, root), extract_result_rows(PL.result_pages(spark, root)))
-
-
-def oracle_statements() -> dict[str, str]:
-    """DuckDB statements over the landed tables (registered as views under
-    their names) that state what some queries return; used as tests."""
-    return {}

@@ -74,17 +74,6 @@ def validate_payloads(list_payloads: DataFrame, detail_payloads: DataFrame,
     return out
 
 
-def rejected(df: DataFrame, id_col: str, source: str) -> DataFrame:
-    """Payloads that are not ok, with their status and raw body, for quarantine."""
-    cols = [c for c in df.columns if c not in ("body", "doc", "doc_kind", "status")]
-    return (
-        validated(df)
-        .filter(F.col("status") != OK)
-        .select(F.lit(source).alias("source"), F.col(id_col).cast("long").alias("payload_id"),
-                "status", *[c for c in cols if c != id_col], "body")
-    )
-
-
 _LIST_DDL = ", ".join(f"`{k}` string" for k in [*LIST_FIELDS, "companyName", "company"])
 
 
@@ -203,19 +192,29 @@ def _close_text(text):
     return plain_decimal(text, strip=False)
 
 
-def price_bars(doc):
+# Further figures of a daily bar, by the column each becomes.
+PRICE_FIGURES = {
+    "open": "CH_OPENING_PRICE", "high": "CH_TRADE_HIGH_PRICE", "low": "CH_TRADE_LOW_PRICE",
+    "volume": "CH_TOT_TRADED_QTY", "turnover": "CH_TOT_TRADED_VAL",
+}
+
+
+def price_bars(doc, figures=None):
     """``data`` items of a price document as ``array<struct<trade_date, seq, close>>``.
 
     Non-object items are dropped. ``trade_date`` parses ``CH_TIMESTAMP``;
     ``close`` is ``CH_CLOSING_PRICE`` when it is a JSON number or plain
-    decimal text (commas removed), else NULL. The field order makes
+    decimal text (commas removed), else NULL. ``figures`` maps further columns
+    to the keys they are read from, by the same rule. The field order makes
     ``array_sort`` order bars by date, then position.
     """
+    figures = figures or {}
+    wanted = ", ".join(f"{key} variant" for key in ["CH_CLOSING_PRICE", *figures.values()])
     items = F.transform(
         as_array(doc, "$.data"),
         lambda x, i: F.struct(
             i.alias("seq"),
-            as_struct(x, "CH_TIMESTAMP string, CH_CLOSING_PRICE variant").alias("b"),
+            as_struct(x, f"CH_TIMESTAMP string, {wanted}").alias("b"),
         ),
     )
     kept = F.filter(items, lambda e: e["b"].isNotNull())
@@ -225,19 +224,20 @@ def price_bars(doc):
             parse_date(e["b"]["CH_TIMESTAMP"]).alias("trade_date"),
             e["seq"].alias("seq"),
             json_number_or_text(e["b"]["CH_CLOSING_PRICE"], _close_text).alias("close"),
+            *[json_number_or_text(e["b"][key], _close_text).alias(name) for name, key in figures.items()],
         ),
     )
 
 
-def staged_prices(price_payloads: DataFrame) -> DataFrame:
+def staged_prices(price_payloads: DataFrame, figures=None) -> DataFrame:
     """Price payloads parsed once: status, ``doc_kind``, the body only when
-    rejected, and the ``bars`` array of ok objects."""
+    rejected, and the ``bars`` array of ok objects (see :func:`price_bars`)."""
     v = validated(price_payloads)
     keep = [c for c in price_payloads.columns if c != "body"]
     return v.select(
         *keep, "status", "doc_kind",
         F.when(F.col("status") != OK, F.col("body")).alias("body"),
-        F.when((F.col("status") == OK) & (F.col("doc_kind") == "object"), price_bars(F.col("doc"))).alias("bars"),
+        F.when((F.col("status") == OK) & (F.col("doc_kind") == "object"), price_bars(F.col("doc"), figures)).alias("bars"),
     )
 
 
