@@ -28,16 +28,34 @@ def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return found.filter(F.col("lang_pred") != languages.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Each row as ``document``, with a number of its own as ``row``, since ids may repeat or be null."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "rows")
+
+
+def texts_by_row(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("row").alias("doc_id"), "document.text")
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near-duplicates."""
-    firsts = near_duplicates.near_duplicate_classes(docs).filter("doc_id = class_id")
-    return docs.join(firsts.select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one document of each class of near-duplicates, that with the smallest id.
+
+    Rows are compared by their texts, whether or not they share an id. A null
+    id comes after all others; of rows with the same id, the first one stays.
+    """
+    rows = numbered(docs)
+    classes = near_duplicates.near_duplicate_classes(texts_by_row(rows)).withColumnRenamed("doc_id", "row")
+    place = F.struct(F.col("document.doc_id").isNull().alias("nameless"), "document.doc_id", "row")
+    firsts = (rows.select("row", place.alias("place")).join(classes, "row")
+              .groupBy("class_id").agg(F.min("place").alias("place")).select("place.row"))
+    return rows.join(firsts, "row", "left_semi").select("document.*")
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
-    found = decontamination.contained_items(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Drop documents that hold an item of the benchmark; others with the same id stay."""
+    rows = numbered(docs)
+    found = decontamination.contained_items(texts_by_row(rows), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return rows.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("document.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
