@@ -90,7 +90,10 @@ def is_card(number: str) -> bool:
 
 
 def spans(text: str) -> list[tuple[int, int, int]]:
-    """Start, kind and end of all proposed spans; secrets are long tokens with digits, apart from the others."""
+    """Start, kind and end of all proposed spans; secrets are long tokens with digits.
+
+    A token inside another span is part of that one. One that reaches over its ends is proposed as well.
+    """
     found = sorted(base_spans(text))
     if DIGIT.search(text):
         taken = [(start, end) for start, _, end in found]
@@ -98,7 +101,7 @@ def spans(text: str) -> list[tuple[int, int, int]]:
             for part in SECRET.finditer(token[0]):
                 start, end = token.start() + part.start(), token.start() + part.end()
                 if (DIGIT.search(part[0]) and re.search("[A-Za-z]", part[0])
-                        and not any(a < end and start < b for a, b in taken)):
+                        and not any(a <= start and end <= b for a, b in taken)):
                     found.append((start, 4, end))
         found.sort()
     return found

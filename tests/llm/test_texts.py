@@ -72,6 +72,13 @@ def test_personal_data_is_found_and_redacted(spark):
     assert clean[3] == "mail <email> or <phone>, password=<secret> now" and clean[100] == "clean words"
 
 
+def test_secrets_around_other_numbers_go_as_a_whole():
+    sure = [1.0] * personal_data.PATTERNS
+    # Made-up tokens, one with a valid card number inside.
+    assert personal_data.redact("key c0ffeeab4111111111111111deadbeef end", sure) == "key <secret> end"
+    assert personal_data.redact("card 4111111111111111, longlocalpart123456@mail.example.com", sure) == "card <card>, <email>"
+
+
 def test_languages(spark):
     rng = random.Random(3)
     words = {"en": ["the", "house", "with", "water", "thing"], "de": ["das", "haus", "mit", "wasser", "nicht"],
