@@ -10,8 +10,6 @@ language with the lowest one wins.
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,24 +19,56 @@ from .text import with_text_results
 UNKNOWN = "und"
 SAMPLE_DOCUMENTS = 60  # of each language
 SAMPLE_LETTERS = 30_000  # of each language
-ALPHABET = 94  # the most frequent letters; others count as one
+ALPHABET = 94  # letters with a symbol of their own; others are written with two
 LANE = 1024
-LETTERS = np.array([chr(i).isalpha() for i in range(1 << 16)])
+LETTERS = np.array([chr(i).isalpha() for i in range(1 << 18)])  # there are none above
 
 
 def folded(texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols of the lower-case texts, one after the other, and where each text starts.
+    """Codes of the lower-case texts, one after the other, and where each text starts.
 
-    ``letters`` maps characters to symbols; each run of other characters is one 0.
+    ``letters`` maps characters to codes; each run of other characters is one 0.
     """
     lower = [text.lower() + "\0" for text in texts]
     points = np.frombuffer("".join(lower).encode("utf-32-le", "replace"), np.uint32)
-    symbols = letters[np.minimum(points, len(letters) - 1)]
-    if (rare := points >= len(letters)).any():
-        symbols[rare] = [chr(point).isalpha() for point in points[rare]]
-    kept = (symbols != 0) | np.r_[False, symbols[:-1] != 0]
+    codes = letters[np.minimum(points, len(letters) - 1)]
+    kept = (codes != 0) | np.r_[False, codes[:-1] != 0]
     before = np.r_[0, np.cumsum(kept)]
-    return symbols[kept], before[np.cumsum([0, *map(len, lower)])]
+    return codes[kept], before[np.cumsum([0, *map(len, lower)])]
+
+
+def alphabet(samples: list[np.ndarray]) -> np.ndarray:
+    """The code of each character, from samples of characters, one for each language.
+
+    Letters that take the largest share of any one language have the symbols
+    from 2 on. The others in the samples have two symbols, the second one in
+    the upper half of the code, so that no two letters are the same. Letters
+    that no sample has are all 1, since they match nothing.
+    """
+    share = np.zeros(len(LETTERS))
+    for sample in samples:
+        counts = np.bincount(sample, minlength=len(LETTERS))
+        counts[0] = 0
+        share = np.maximum(share, counts / max(1, counts.sum()))
+    order = np.argsort(-share, kind="stable")[:np.count_nonzero(share)]
+    letters = LETTERS.astype(np.int32)
+    letters[order[:ALPHABET]] = np.arange(2, 2 + len(order[:ALPHABET]))
+    others = np.sort(order[ALPHABET:])
+    first, second = np.divmod(np.arange(len(others)), int(np.ceil(np.sqrt(max(1, len(others))))))
+    letters[others] = (first + ALPHABET + 2) | (second + ALPHABET + 2) << 16
+    return letters
+
+
+def spelled(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of codes and where each text starts in them."""
+    second = codes >> 16
+    if not second.any():
+        return codes, starts
+    ends = np.cumsum(1 + (second > 0))
+    symbols = np.empty(ends[-1], np.int32)
+    symbols[ends - 1] = second
+    symbols[ends - 1 - (second > 0)] = codes & 0xFFFF
+    return symbols, np.r_[0, ends][starts]
 
 
 def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
@@ -103,18 +133,21 @@ def sample_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
 
 
 def learn_languages(samples: dict[str, list[str]]) -> dict:
-    """Alphabet and parse tables; a language whose samples have no letter is left out."""
-    counts = Counter(char for texts in samples.values() for text in texts for char in text.lower() if char.isalpha())
-    letters = LETTERS.astype(np.uint8)
-    known = [char for char, _ in counts.most_common(ALPHABET) if ord(char) < len(letters)]
-    for symbol, char in enumerate(known, 2):
-        letters[ord(char)] = symbol
+    """Alphabet and parse tables; a language whose samples have no letter is left out.
+
+    Each table has columns only for the symbols of its own sample, and a last one for all others.
+    """
+    points = LETTERS * np.arange(len(LETTERS), dtype=np.int32)
+    parts = {name: part for name in sorted(samples) if (part := folded(samples[name], points)[0][:SAMPLE_LETTERS]).any()}
+    letters = alphabet(list(parts.values()))
+    width = int(max((letters & 0xFFFF).max(), (letters >> 16).max())) + 1
     tables = {}
-    for name in sorted(samples):
-        symbols, _ = folded(samples[name], letters)
-        if symbols.any():
-            sample = symbols[:SAMPLE_LETTERS].tolist()
-            tables[name] = parse_table(sample, len(known) + 2), np.log2(len(sample) + 1)
+    for name, part in parts.items():
+        sample, _ = spelled(letters[part], np.zeros(1, int))
+        own = np.unique(sample)
+        columns = np.full(width, len(own), np.int32)
+        columns[own] = np.arange(len(own))
+        tables[name] = parse_table(columns[sample].tolist(), len(own) + 1), np.log2(len(sample) + 1), columns
     return {"letters": letters, "tables": tables}
 
 
@@ -153,11 +186,10 @@ def identify_languages(docs: DataFrame, model: dict, keep=("doc_id",), text: str
         names = np.array([*tables, UNKNOWN], object)
 
         def predict(texts: list[str]) -> list:
-            symbols, starts = folded(texts, letters)
+            symbols, starts = spelled(*folded(texts, letters))
             has_letter = np.r_[0, np.cumsum(symbols != 0)]
             judged = (has_letter[starts[1:]] > has_letter[starts[:-1]]) & bool(tables)
-            symbols = symbols.astype(np.int32)
-            bits = np.array([phrases(symbols, starts, table) * weight for table, weight in tables.values()]
+            bits = np.array([phrases(columns[symbols], starts, table) * weight for table, weight, columns in tables.values()]
                             + [np.full(len(texts), np.inf)] * (2 - min(len(tables), 2)))
             best = np.where(judged, bits.argmin(0), len(tables))
             low, second = np.sort(bits, axis=0)[:2]

@@ -94,6 +94,31 @@ def test_languages(spark):
     assert {r.lang_pred for r in languages.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_languages_with_few_texts_among_many_scripts(spark):
+    rng = random.Random(7)
+
+    def made_up(first, letters, texts):
+        """Texts of invented words, all of the same length, from the letters after the first."""
+        words = ["".join(chr(first + rng.randrange(letters)) for _ in range(4)) for _ in range(40)]
+        return [" ".join(rng.choices(words, k=60)) for _ in range(texts)]
+
+    texts = {f"often-{first:x}": made_up(first, 22, 40) for first in (0x61, 0x3B1, 0x430, 0x561, 0x5D0, 0x10D0)}
+    texts |= {name: made_up(first, letters, 8) for name, first, letters in (
+        ("rare-1", 0x1208, 60), ("rare-2", 0x1208, 60), ("many-1", 0x4E00, 3000), ("many-2", 0x4E00, 3000),
+        ("high-1", 0x1E922, 30), ("high-2", 0x1E922, 30))}
+    model = languages.learn_languages({name: some[len(some) // 2:] for name, some in texts.items()})
+    asked = [(i, text, name, "x") for i, (name, text) in enumerate(
+        (name, text) for name, some in texts.items() for text in some[:len(some) // 2])]
+    got = languages.identify_languages(spark.createDataFrame(asked, DOCS), model, keep=("lang",)).collect()
+    assert [r.lang_pred for r in got] == [r.lang for r in got]
+
+
+def test_letters_are_told_apart():
+    points = np.r_[np.flatnonzero(languages.LETTERS[:0x6000]), 0]
+    letters = languages.alphabet([points[::2], points[1::2]])
+    assert len(np.unique(letters[points])) == len(points)
+
+
 def test_phrases_equal_a_plain_search():
     rng = random.Random(4)
     sample = rng.choices([2, 3, 4, 0], k=300)
