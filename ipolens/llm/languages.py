@@ -10,6 +10,8 @@ language with the lowest one wins.
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from .text import with_text_results
 UNKNOWN = "und"
 SAMPLE_DOCUMENTS = 60  # of each language
 SAMPLE_LETTERS = 30_000  # of each language
+SAMPLE_PIECE = SAMPLE_LETTERS // 10  # characters of one document
 ALPHABET = 94  # letters with a symbol of their own; others are written with two
 LANE = 1024
 LETTERS = np.array([chr(i).isalpha() for i in range(1 << 18)])  # there are none above
@@ -114,31 +117,48 @@ def parse_table(symbols: list[int], width: int) -> np.ndarray:
 
 
 def sample_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, list[str]]:
-    """Texts of up to ``SAMPLE_DOCUMENTS`` labelled documents of each language, chosen by a hash of the id.
+    """Pieces of up to ``SAMPLE_DOCUMENTS`` labelled documents of each language, at places chosen by a hash.
 
     This is the only bounded sample; at most a tenth of a language's letters
-    come from one document.
+    come from one document. Equal rows count as one document.
     """
-    labelled = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    order = Window.partitionBy(lang).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = [row.doc_id for row in labelled.select("doc_id", lang).withColumn("place", F.row_number().over(order))
-              .filter(F.col("place") <= SAMPLE_DOCUMENTS).select("doc_id").collect()]
-    rows = (labelled.filter(F.col("doc_id").isin(chosen))
-            .select(F.col(lang).alias("lang"), F.substring(text, 1, SAMPLE_LETTERS // 10).alias("text"), "doc_id")
-            .orderBy("doc_id").collect())
+    labelled = (docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
+                .select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64("doc_id", lang, text).alias("hash")))
+    order = Window.partitionBy("lang").orderBy("hash")
+    chosen = [row.hash for row in labelled.select("lang", "hash").distinct().withColumn("place", F.row_number().over(order))
+              .filter(F.col("place") <= SAMPLE_DOCUMENTS).select("hash").collect()]
+    places = F.greatest(F.length("text") - SAMPLE_PIECE, F.lit(0)) + 1
+    piece = F.substring("text", (F.pmod(F.xxhash64("hash"), places) + 1).cast("int"), F.lit(SAMPLE_PIECE))
+    rows = (labelled.filter(F.col("hash").isin(chosen)).select("lang", "hash", piece.alias("text"))
+            .distinct().orderBy("hash").collect())
     samples: dict[str, list[str]] = {}
     for row in rows:
         samples.setdefault(row.lang, []).append(row.text)
     return samples
 
 
+def equal_parts(texts: list[str]) -> np.ndarray:
+    """``SAMPLE_LETTERS`` characters of the texts, as many of each, at places chosen by a hash.
+
+    What short texts lack is taken from the longer ones.
+    """
+    points, starts = folded(texts, LETTERS * np.arange(len(LETTERS), dtype=np.int32))
+    sizes, parts, left = np.diff(starts), [], SAMPLE_LETTERS
+    for done, i in enumerate(np.argsort(sizes, kind="stable")):
+        size = min(sizes[i], left // (len(texts) - done))
+        if size:
+            start = starts[i] + crc32(texts[i].encode(errors="replace")) % (sizes[i] - size + 1)
+            parts += [points[start:start + size - 1], [0]]
+            left -= size
+    return np.concatenate(parts).astype(np.int32) if parts else np.zeros(0, np.int32)
+
+
 def learn_languages(samples: dict[str, list[str]]) -> dict:
     """Alphabet and parse tables; a language whose samples have no letter is left out.
 
     Each table has columns only for the symbols of its own sample, and a last one for all others.
     """
-    points = LETTERS * np.arange(len(LETTERS), dtype=np.int32)
-    parts = {name: part for name in sorted(samples) if (part := folded(samples[name], points)[0][:SAMPLE_LETTERS]).any()}
+    parts = {name: part for name in sorted(samples) if (part := equal_parts(samples[name])).any()}
     letters = alphabet(list(parts.values()))
     width = int(max((letters & 0xFFFF).max(), (letters >> 16).max())) + 1
     tables = {}

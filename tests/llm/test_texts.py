@@ -119,6 +119,19 @@ def test_letters_are_told_apart():
     assert len(np.unique(letters[points])) == len(points)
 
 
+def test_language_samples_take_as_much_of_each_document(spark):
+    header = "licence " * 500
+    docs = spark.createDataFrame([(i, header + chr(0x4E00 + i) * 40_000, "x", "x") for i in range(60)]
+                                 + [(99, "same", "y", "x")] * 200 + [(99, f"other{i}", "y", "x") for i in range(9)], DOCS)
+    samples = languages.sample_languages(docs)
+    assert len(samples["x"]) == 60 and max(map(len, samples["x"])) <= 3000 and len(samples["y"]) == 10
+    part = languages.equal_parts(samples["x"])
+    assert len(part) == languages.SAMPLE_LETTERS
+    assert sum((part == 0x4E00 + i).sum() > 400 for i in range(60)) > 45
+    short = ["ab"] * 30 + ["c" * 3000] * 30
+    assert len(languages.equal_parts(short)) == languages.SAMPLE_LETTERS
+
+
 def test_phrases_equal_a_plain_search():
     rng = random.Random(4)
     sample = rng.choices([2, 3, 4, 0], k=300)
