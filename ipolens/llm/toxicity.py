@@ -80,22 +80,28 @@ class SubwordModel:
 def learn_toxicity(texts: list[str], toxic: list[int]) -> dict | None:
     """Vectors, reduced to what each n-gram adds to a score, and the calibration of document scores.
 
-    A quarter of the documents of each label only serves calibration. Without documents of
-    both labels there is nothing to learn and the result is None.
+    A quarter of the documents of each label only serves calibration. Where that would be less
+    than two, all of the label's documents serve both. Without documents of both labels there is
+    nothing to learn and the result is None.
     """
     words = [WORD.findall(text.lower()) for text in texts]
     kept = [i for i, row in enumerate(words) if row]
     labels = np.array([toxic[i] for i in kept], int)
-    if min(np.bincount(labels, minlength=2)) < 8:
+    number = np.bincount(labels, minlength=2)
+    if not number.all():
         return None
     order = np.zeros(len(kept), int)  # of each document among those of its label
     for value in (0, 1):
         order[labels == value] = np.arange((labels == value).sum())
-    learned = order % 4 != 3
+    few = number[labels] < 8
+    held = (order % 4 == 3) | few
+    learned = ~held | few
     ids: dict[str, int] = {}
     rows, owners = [], []
     for document, i in enumerate(kept):
         row = [ids.setdefault(word, len(ids)) for word in words[i]] if learned[document] else []
+        if 0 < len(row) < PASSAGE_WORDS:
+            row = (row * PASSAGE_WORDS)[:PASSAGE_WORDS]
         for at in range(0, len(row) - PASSAGE_WORDS + 1, PASSAGE_WORDS):
             rows.append(row[at:at + PASSAGE_WORDS])
             owners.append(document)
@@ -115,7 +121,6 @@ def learn_toxicity(texts: list[str], toxic: list[int]) -> dict | None:
     weight = model.values[1][:, 1] - model.values[1][:, 0]
     learned_model = {"grams": model.values[0] @ weight, "scale": 1.0, "shift": 0.0}
     scorer = WordScores(learned_model)
-    held = ~learned
     x = np.array([scorer.worst(words[i]) for i, keep in zip(kept, held) if keep])
     return learned_model | calibrated(x, labels[held])
 

@@ -170,6 +170,23 @@ def test_toxicity_of_unseen_documents_and_misspellings(spark):
     assert {r.score for r in toxicity.score_toxicity(docs, None).collect()} == {0.0}
 
 
+def test_toxicity_is_learned_from_few_documents():
+    rng = random.Random(8)
+
+    def text(toxic, size=40):
+        words = ["".join(rng.choices(["ra", "ton", "mi", "lek"], k=3)) for _ in range(size)]
+        return " ".join(words[1:] + ["horridword"] * toxic)  # an invented stand-in for an insult
+
+    for few in (1, 3, 6):
+        labels = [1] * few + [0] * 20
+        texts = [text(label) for label in labels]
+        scorer = toxicity.WordScores(toxicity.learn_toxicity(texts, labels))
+        scores = [scorer.score(value) for value in texts]
+        assert min(scores[:few]) > 0.5 > max(scores[few:])
+    scorer = toxicity.WordScores(toxicity.learn_toxicity(["horridword", "fine words"], [1, 0]))
+    assert scorer.score("horridword") > 0.5 > scorer.score("fine words")
+
+
 def test_grades_are_ordered(spark):
     rng = random.Random(6)
 
