@@ -15,8 +15,9 @@ sorted, and the order of the others follows from it:
    their text. The common prefixes of neighbours tell which suffixes agree, and
    the order moves on from each suffix to the one that starts a byte earlier.
 
-Shards follow from the hashes, so their number can grow with the corpus, and
-each is sorted in runs that are merged from disk if it doesn't fit in memory.
+Shards follow from the hashes, so their number can grow with the corpus. Each is
+sorted in the memory of one task. All anchors of one passage share a shard, so a
+passage may be in some tens of millions of documents at most.
 """
 
 from __future__ import annotations
