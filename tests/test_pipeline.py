@@ -4,7 +4,7 @@ import math
 
 import bruteforce as BF
 import pytest
-from conftest import data_dir
+from landed import data_dir
 
 from ipolens.plans import pipeline as PL
 from ipolens.plans import queries as Q
