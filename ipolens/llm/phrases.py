@@ -40,6 +40,7 @@ LONGEST = 4  # words
 FEWEST = 30  # occurrences
 MOST_INSIDE = 80  # percent of a phrase's occurrences that may lie in one longer phrase
 SHARD_BYTES = 40 << 20  # of text
+RECOUNT_BYTES = 8 << 20  # of text whose phrases are counted together in the second pass
 RANGE_BYTES = 16 << 20  # of text whose phrases are added up together
 FILTER_BITS = 28
 NO_LANGUAGE = "und"
@@ -159,12 +160,11 @@ def frequent_phrases(docs: DataFrame, fewest: int = FEWEST, text: str = "text")
     """
     texts = docs.select(F.col("lang").cast("string").alias("lang"), docs[text].alias("whole_text"))
     total = texts.agg(F.sum(F.octet_length("whole_text"))).first()[0] or 0
-    texts = texts.coalesce(total // SHARD_BYTES + 1)
-    bitmap, sizes = candidate_filter(texts, total, fewest)
+    bitmap, sizes = candidate_filter(texts.coalesce(total // SHARD_BYTES + 1), total, fewest)
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches, SHARD_BYTES):
+        for shard in shards(batches, RECOUNT_BYTES):
             names = shard.words()
             for language, words in shard.languages():
                 for size, at, keys in phrase_keys(shard, language, words):
