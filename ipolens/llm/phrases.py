@@ -39,7 +39,7 @@ from .text import MULTIPLIER, mixed, sliced
 LONGEST = 4  # words
 FEWEST = 30  # occurrences
 MOST_INSIDE = 80  # percent of a phrase's occurrences that may lie in one longer phrase
-SHARD_BYTES = 40 << 20  # of text
+SHARD_BYTES = 32 << 20  # of text
 RECOUNT_BYTES = 8 << 20  # of text whose phrases are counted together in the second pass
 RANGE_BYTES = 16 << 20  # of text whose phrases are added up together
 FILTER_BITS = 28
@@ -88,7 +88,7 @@ def shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Shard]:
 
 
 def phrase_keys(shard: Shard, language: str, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length up to ``LONGEST``, the places where such phrases start and their hashes."""
+    """For each length up to ``LONGEST``, which words start such phrases, and their hashes."""
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(word) for word in shard.numbers), np.uint64, len(shard.numbers))[words]
     keys = np.full(len(words), xxhash.xxh3_64_intdigest(language.encode()), np.uint64)
     inside = np.ones(len(words), bool)
@@ -96,8 +96,7 @@ def phrase_keys(shard: Shard, language: str, words: np.ndarray) -> Iterator[tupl
         rest = len(words) - size + 1
         keys = mixed(keys[:rest] * MULTIPLIER + hashes[size - 1:])
         inside = inside[:rest] & (words[size - 1:] > 0)
-        at = np.flatnonzero(inside)
-        yield size, at, keys[at]
+        yield size, inside, keys[inside]
 
 
 def candidate_filter(docs: DataFrame, total: int, fewest: int) -> tuple[np.ndarray, DataFrame]:
@@ -114,8 +113,10 @@ def candidate_filter(docs: DataFrame, total: int, fewest: int) -> tuple[np.ndarr
                 rows = [(None, None, None, language, int(np.count_nonzero(words)), slack)]
                 slack = 0  # a shard's counts once
                 for _, _, keys in phrase_keys(shard, language, words):
-                    found, n = np.unique(keys, return_counts=True)
-                    found, n = found[n >= share], n[n >= share] - (share - 1)
+                    keys.sort()
+                    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+                    n = np.diff(first, append=len(keys))
+                    found, n = keys[first[n >= share]], n[n >= share] - (share - 1)
                     bucket = (found >> np.uint64(63 - bucket_bits) >> np.uint64(1)).astype(np.int64)
                     cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
                     for start, end in zip(cuts, [*cuts[1:], len(found)]):
@@ -167,10 +168,10 @@ def frequent_phrases(docs: DataFrame, fewest: int = FEWEST, text: str = "text")
         for shard in shards(batches, RECOUNT_BYTES):
             names = shard.words()
             for language, words in shard.languages():
-                for size, at, keys in phrase_keys(shard, language, words):
+                for size, starts, keys in phrase_keys(shard, language, words):
                     slot = keys >> np.uint64(64 - FILTER_BITS)
                     chosen = shared.value[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8) & 1
-                    first, n = same_words(words, at[chosen > 0], size)
+                    first, n = same_words(words, np.flatnonzero(starts)[chosen > 0], size)
                     phrases = [" ".join(names[i] for i in row) for row in words[first[:, None] + np.arange(size)].tolist()]
                     yield pa.RecordBatch.from_arrays([pa.array([language] * len(n), pa.string()), pa.array(phrases, pa.string()), pa.array(n)],
                                                      ["lang", "phrase", "a"])
