@@ -42,7 +42,8 @@ MOST_INSIDE = 80  # percent of a phrase's occurrences that may lie in one longer
 SHARD_BYTES = 32 << 20  # of text
 RECOUNT_BYTES = 8 << 20  # of text whose phrases are counted together in the second pass
 RANGE_BYTES = 16 << 20  # of text whose phrases are added up together
-FILTER_BITS = 28
+FILTER_BITS = 27
+BLOCK = 1 << 18  # words whose phrases are hashed at a time
 NO_LANGUAGE = "und"
 STOP = b"."
 CLEANED = bytes.maketrans(b",;:!?\n\v\f\r\t", STOP * 9 + b" ")
@@ -89,14 +90,22 @@ def shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Shard]:
 
 def phrase_keys(shard: Shard, language: str, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each length up to ``LONGEST``, which words start such phrases, and their hashes."""
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(word) for word in shard.numbers), np.uint64, len(shard.numbers))[words]
-    keys = np.full(len(words), xxhash.xxh3_64_intdigest(language.encode()), np.uint64)
-    inside = np.ones(len(words), bool)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, shard.numbers), np.uint64, len(shard.numbers))
+    seed = xxhash.xxh3_64_intdigest(language.encode())
     for size in range(1, min(LONGEST, len(words)) + 1):
         rest = len(words) - size + 1
-        keys = mixed(keys[:rest] * MULTIPLIER + hashes[size - 1:])
-        inside = inside[:rest] & (words[size - 1:] > 0)
-        yield size, inside, keys[inside]
+        starts = words[:rest] > 0
+        for i in range(1, size):
+            starts &= words[i:i + rest] > 0
+        keys, done = np.empty(np.count_nonzero(starts), np.uint64), 0
+        for block in range(0, rest, BLOCK):
+            at = block + np.flatnonzero(starts[block:block + BLOCK])
+            part = np.full(len(at), seed, np.uint64)
+            for i in range(size):
+                part = mixed(part * MULTIPLIER + hashes[words[at + i]])
+            keys[done:done + len(at)] = part
+            done += len(at)
+        yield size, starts, keys
 
 
 def candidate_filter(docs: DataFrame, total: int, fewest: int) -> tuple[np.ndarray, DataFrame]:

@@ -37,11 +37,12 @@ def plain_collocations(rows, fewest, best):
                   for lang, found in out.items() for rank, (score, a, phrase, left, right) in enumerate(sorted(found)[:best], 1))
 
 
-@pytest.mark.parametrize("shard_bytes, bits", [(1 << 30, 28), (9_000, 28), (300, 9)])
+@pytest.mark.parametrize("shard_bytes, bits", [(1 << 30, 27), (9_000, 27), (300, 9)])
 def test_phrases_equal_plain_counts(spark, monkeypatch, shard_bytes, bits):
     monkeypatch.setattr(phrases, "SHARD_BYTES", shard_bytes)
     monkeypatch.setattr(phrases, "RANGE_BYTES", shard_bytes)
     monkeypatch.setattr(phrases, "FILTER_BITS", bits)
+    monkeypatch.setattr(phrases, "BLOCK", 100)
     rng = random.Random(13)
     parts = ["the", "The", "New", "york", "Stock exchange", "é", "É", "of", "\x1c", "a\tb", ".", ",", "\n", "\r", "!", "und so weiter", "x\xa0y"]
     rows = [(" ".join(rng.choices(parts, k=rng.randint(0, 40))), rng.choice(["en", "de", None, "und"])) for _ in range(500)]
