@@ -170,7 +170,8 @@ def frequent_phrases(docs: DataFrame, fewest: int = FEWEST, text: str = "text")
     """
     texts = docs.select(F.col("lang").cast("string").alias("lang"), docs[text].alias("whole_text"))
     total = texts.agg(F.sum(F.octet_length("whole_text"))).first()[0] or 0
-    bitmap, sizes = candidate_filter(texts.coalesce(total // SHARD_BYTES + 1), total, fewest)
+    # Fewer shards would leave cores idle. With more, a share is a single occurrence, so only large tables have more.
+    bitmap, sizes = candidate_filter(texts.coalesce(max(fewest - 1, total // SHARD_BYTES + 1)), total, fewest)
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
