@@ -143,6 +143,31 @@ def window_choices(closes: DataFrame, earlier_empty: DataFrame | None = None) ->
     return plain.join(after_empty, key, "left")
 
 
+PAYLOAD = "struct<fetch_id:bigint,series:string,day_close:double,week_close:double,n_bars:int>"
+# Per (symbol, from_date), what has been chosen from the payloads seen so far.
+CHOICES = {"first_empty_sm": "bigint"} | {
+    f"{kind}_{which}": PAYLOAD for kind in ("eq", "sm", "eqx") for which in ("good", "last")}
+
+
+def updated_choices(closes: DataFrame, before: DataFrame) -> DataFrame:
+    """The choices of every window that ``closes`` has payloads for, given those ``before``.
+
+    Payloads must arrive in the order of their ids: then the first one with a
+    day close stays the first, and whether an EQ payload follows an empty SM
+    answer is known when it arrives.
+    """
+    key = ["symbol", "from_date"]
+    old = before.join(closes.select(*key).distinct(), key, "left_semi")
+    empty = old.select(*key, "first_empty_sm").filter("first_empty_sm is not null")
+    new = window_choices(closes, empty)
+    both = (new.join(empty_sm_answers(closes), key, "full").select(*key, *[F.col(c).cast(t).alias(c) for c, t in CHOICES.items()])
+            .unionByName(old.select(*key, *CHOICES)))
+    earliest = {c: F.min_by(c, F.col(f"{c}.fetch_id")) for c in CHOICES if c.endswith("good")}
+    latest = {c: F.max_by(c, F.col(f"{c}.fetch_id")) for c in CHOICES if c.endswith("last")}
+    return both.groupBy(*key).agg(*[choice.alias(c) for c, choice in (
+        {"first_empty_sm": F.min("first_empty_sm")} | earliest | latest).items()])
+
+
 def chosen_payload(series: Column, issue_price: Column) -> Column:
     """The deciding payload of a row joined to its :func:`window_choices`.
 
