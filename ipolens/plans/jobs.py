@@ -16,12 +16,15 @@ from pyspark.sql.utils import AnalysisException
 
 from ..functions.json import OK
 from ..operators import analytics as A
+from ..operators import backlog
 from ..operators import bids as B
 from ..operators import enrich as E
 from ..operators import issues as I
+from ..operators import market
 from ..operators import wide as W
 from ..operators.ordered import cumulative_mean, rolling_mean
 from ..operators.prices import price_history
+from ..operators.returns import returns_from_prices
 from ..sources import files as FS
 from ..sources import payloads as P
 from . import pipeline as PL
@@ -220,3 +223,29 @@ def scrape_performance_pages(spark: SparkSession, root: str) -> DataFrame:
 def build_price_history(spark: SparkSession, root: str) -> DataFrame:
     """The daily price table of all landed price payloads."""
     return build_price_history_job(PL.price_payloads(spark, root), FS.workspace(spark, "prices"))
+
+
+def enriched_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Every chart table and the report of the stored enriched table, and its figures by group."""
+    out = FS.workspace(spark, "snapshot")
+    analysis_report_job(PL.stored_ipos(spark, root), out)
+    listed = PL.listed_rows(spark.read.parquet(f"{out}/analysis_input"))
+    return FS.write_table(market.group_figures(listed), f"{out}/group_figures")
+
+
+def fetch_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Build the IPO dataset and write what the next fetching run should ask for."""
+    out = FS.workspace(spark, "backlog")
+    enriched = build_ipo_dataset_job(spark, root, out)
+    staged = [spark.read.parquet(f"{out}/staging/{name}") for name in ("list_payloads", "detail_payloads", "price_payloads")]
+    return FS.write_table(backlog.fetch_backlog(*staged, spark.read.parquet(f"{out}/failed_issues"), enriched), f"{out}/backlog")
+
+
+def returns_from_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Returns of all pending issues from the merged price table, beside those of their own payloads."""
+    out = FS.workspace(spark, "merged-returns")
+    enriched = build_ipo_dataset_job(spark, root, out)
+    prices = build_price_history_job(PL.price_payloads(spark, root), f"{out}/history")
+    pending = E.pending_enrichment(spark.read.parquet(f"{out}/wide"))
+    recorded = enriched.select("symbol", "ipo_start_date", F.col("day_gain").alias("recorded_day_gain"))
+    return returns_from_prices(pending, prices).join(recorded, ["symbol", "ipo_start_date"], "left")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..ml import features as MF
+from ..ml import forward
 from ..ml import metrics as MM
 from ..ml import models as MD
 from ..sources import files as FS
@@ -150,5 +151,11 @@ def score(model_path: str, enriched: DataFrame) -> DataFrame:
 def score_listings(spark: SparkSession, root: str) -> DataFrame:
     """Train and save the forest, then load it and score every IPO."""
     out = FS.workspace(spark, "scoring")
-    train_listing_models_job(split_rows(spark, root), out)
-    return score(f"{out}/forest", PL.enriched(spark, root))
+    enriched = FS.write_table(PL.enriched(spark, root), f"{out}/enriched")
+    train_listing_models_job(PL.materialized(MF.chronological_split(MF.label_and_features(enriched))), out)
+    return score(f"{out}/forest", enriched)
+
+
+def walk_forward_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """How well the forest foretells each year from the years before it."""
+    return forward.walk_forward(labelled(spark, root))

@@ -107,6 +107,12 @@ def enriched(spark: SparkSession, root: str) -> DataFrame:
     return enriched_from(wide(spark, root), price_payloads(spark, root))
 
 
+def stored_ipos(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched table that an earlier run has left in ``enriched_ipos``, with NULL for NaN."""
+    table = P.read_landed(spark, root, "enriched_ipos")
+    return table.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name, kind in table.dtypes if kind == "double"})
+
+
 def equity_rows(enriched_df: DataFrame) -> DataFrame:
     """Rows whose security type is exactly EQ, BE, SM or SME, with ``listed``."""
     return enriched_df.filter(F.col("security_type").isin(*EQUITY_TYPES)).withColumn(

@@ -19,6 +19,8 @@ from ..operators import analytics as A
 from ..operators import bids as B
 from ..operators import enrich as E
 from ..operators import issues as I
+from ..operators import market
+from ..operators import returns
 from ..operators import wide as W
 from ..operators.ordered import cumulative_mean, rolling_mean
 from ..sources import payloads as P
@@ -309,6 +311,22 @@ def rolling_mean_gain(spark: SparkSession, root: str) -> DataFrame:
                                                    "rolling_mean")
 
 
+def holding_period_returns(spark: SparkSession, root: str) -> DataFrame:
+    """What holding on after the listing day has brought, by board and trading day."""
+    docs = PL.materialized(P.price_documents(PL.price_payloads(spark, root)))
+    decided = E.decide_listing(PL.wide(spark, root), E.window_choices(PL.materialized(E.payload_closes(docs))))
+    return returns.holding_period_returns(decided, docs)
+
+
+def application_payoff(spark: SparkSession, root: str) -> DataFrame:
+    """Expected profit of small applications, from the stored enriched table."""
+    return market.application_payoff(PL.listed_rows(PL.stored_ipos(spark, root)))
+
+
+def market_climate(spark: SparkSession, root: str) -> DataFrame:
+    """The market that each issue of the stored enriched table met when it opened."""
+    return market.market_climate(PL.stored_ipos(spark, root))
+
 
 def performance_cross_check(spark: SparkSession, root: str) -> DataFrame:
     """Computed day gains against those published on the results site."""

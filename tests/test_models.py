@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ipolens.ml import features as MF
+from ipolens.ml import forward
 from ipolens.ml import models as MD
 from ipolens.sources import files as FS
 
@@ -70,3 +71,16 @@ def test_fitted_figures_ignore_test_rows(spark, split):
     figures = [sorted(map(tuple, MF.fit_preprocessing(part(s, "train")).collect())) for s in (split, other)]
     assert figures[0] == figures[1]
     assert part(split, "train").count() == 240
+
+
+def test_years_are_foretold_from_earlier_ones_alone(spark):
+    rows = [list(row) for row in listings(120)]
+    for row in rows[:30]:
+        row[2] = 1  # a first year with one label, which can't be learned from
+    later = [row if row[9] < 2019 else [*row[:2], 1 - row[2], *[0.0] * 6, *row[9:]] for row in rows]
+    first, second = ({r.test_year: tuple(r)[1:] for r in forward.walk_forward(spark.createDataFrame(table, SCHEMA), "logistic").collect()}
+                     for table in (rows, later))
+    assert list(first) == [2018, 2019]
+    assert first[2018] == second[2018] and first[2019] != second[2019]
+    assert first[2018][:3] == (60, 30, pytest.approx(sum(row[2] for row in rows[60:90]) / 0.3))
+    assert first[2019][4] > 0.7
