@@ -20,11 +20,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .text import with_text_results
+from .text import passage, with_text_results
 
 BUCKETS = 1 << 16
 SAMPLE_DOCUMENTS = 1500  # of each grade
-SAMPLE_LENGTH = 8_000  # longer documents are left out of the sample
+SAMPLE_LENGTH = 8_000  # characters learned from a document
 STEPS, RATE, DECAY = 150, 0.05, 1e-5
 MAX_WORDS = 500_000
 LETTERS, DIGITS = re.compile(r"[^\W\d_]+"), re.compile(r"\d+")
@@ -144,14 +144,17 @@ def grade_documents(docs: DataFrame, model: dict | None, least: int, keep=("doc_
 
 
 def rated_sample(docs: DataFrame, ratings: DataFrame) -> tuple[list[str], list[int]]:
-    """Texts and grades of at most ``SAMPLE_DOCUMENTS`` documents of each grade, chosen by a hash of the id."""
-    short = docs.filter(F.length("text") <= SAMPLE_LENGTH)
-    known = ratings.groupBy("doc_id").agg(F.min("grade").alias("grade")).join(short.select("doc_id"), "doc_id")
+    """Texts and grades of at most ``SAMPLE_DOCUMENTS`` documents of each grade, chosen by a hash of the id.
+
+    A passage of ``SAMPLE_LENGTH`` characters stands for a longer text.
+    """
+    known = ratings.groupBy("doc_id").agg(F.min("grade").alias("grade")).join(docs.filter("text is not null").select("doc_id"), "doc_id")
     grades = [row.grade for row in known.select("grade").distinct().collect() if row.grade is not None]
     chosen = {row.doc_id: grade for grade in grades
               for row in known.filter(F.col("grade") == grade).select("doc_id")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).collect()}
-    rows = short.filter(F.col("doc_id").isin(list(chosen))).select("doc_id", "text").collect()
+    rows = docs.filter(F.col("doc_id").isin(list(chosen)) & F.col("text").isNotNull()).select(
+        "doc_id", passage(F.col("text"), F.col("doc_id"), SAMPLE_LENGTH).alias("text")).collect()
     return [row.text for row in rows], [chosen[row.doc_id] for row in rows]
 
 

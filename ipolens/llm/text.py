@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHINGLE_WORDS = 5
@@ -22,19 +23,35 @@ ARROW = {"string": pa.string(), "long": pa.int64(), "int": pa.int32(), "double":
          "boolean": pa.bool_(), "array<long>": pa.list_(pa.int64())}
 
 
-def sliced(batches: Iterator[pa.RecordBatch], chars: int = 2_000_000) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+def parts(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut batches, whose last column is a text, so that each holds about ``chars`` bytes of it or one longer row.
 
-    Yields the other columns and the texts, with empty ones for nulls.
+    Yields them and their texts, with empty ones for nulls.
     """
     for batch in batches:
         texts = batch.column(batch.num_columns - 1)
         group = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64).cumsum() // chars
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(batch)]
-        others = batch.select(range(batch.num_columns - 1))
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
-                yield others.slice(start, end - start), texts.slice(start, end - start).fill_null("").to_pylist()
+                yield batch.slice(start, end - start), texts.slice(start, end - start).fill_null("").to_pylist()
+
+
+def sliced(batches: Iterator[pa.RecordBatch], chars: int = 2_000_000) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """The same, with the other columns only."""
+    for part, texts in parts(batches, chars):
+        yield part.select(range(part.num_columns - 1)), texts
+
+
+def quoted(name: str) -> str:
+    """A column name as Spark reads it, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def passage(text: Column, key: Column, chars: int) -> Column:
+    """A text of at most ``chars`` characters, or so many of a longer one, from a place that a hash of ``key`` decides."""
+    more = F.greatest(F.length(text) - chars, F.lit(0))
+    return F.substring(text, (F.pmod(F.xxhash64(key), more + 1) + 1).cast("int"), F.lit(chars))
 
 
 def with_text_results(docs: DataFrame, start: Callable[[], Callable[[list[str]], list]], added: dict[str, str],
@@ -43,19 +60,21 @@ def with_text_results(docs: DataFrame, start: Callable[[], Callable[[list[str]],
 
     ``start`` runs once in each task and returns a function from a list of
     texts to one list or array for each column in ``added``. A kept column of
-    an added name gives way to it.
+    an added name gives way to it. Texts travel once, also where they are kept.
     """
     kept = [name for name in keep if name not in added]
+    others = [name for name in kept if name != text]
     fields = ", ".join(f"{name} {kind}" for name, kind in added.items())
-    schema = StructType([*docs.select(*kept).schema, *StructType.fromDDL(fields)])
+    schema = StructType([*[docs.schema[name] for name in kept], *StructType.fromDDL(fields)])
+    places = [len(others) if name == text else others.index(name) for name in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = start()
-        for others, texts in sliced(batches, chars):
+        for part, texts in parts(batches, chars):
             new = [pa.array(values, ARROW[kind]) for values, kind in zip(results(texts), added.values())]
-            yield pa.RecordBatch.from_arrays([*others.columns, *new], schema.names)
+            yield pa.RecordBatch.from_arrays([*[part.column(place) for place in places], *new], schema.names)
 
-    return docs.select(*kept, docs[text].alias("whole_text")).mapInArrow(run, schema)
+    return docs.select(*map(quoted, others), F.col(quoted(text)).alias("whole_text")).mapInArrow(run, schema)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

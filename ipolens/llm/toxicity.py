@@ -19,13 +19,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .text import WORD, with_text_results
+from .text import WORD, passage, with_text_results
 
 BUCKETS = 1 << 16
 DIMENSIONS = 8
 PASSAGE_WORDS = 5
 SAMPLE_DOCUMENTS = {1: 800, 0: 2000}  # labelled documents that are learned from, by label
-SAMPLE_LENGTH = 8_000  # longer documents are left out of the sample
+SAMPLE_LENGTH = 8_000  # characters learned from a document
 STEPS, ROUNDS, RATE, DECAY = 25, 3, 0.08, 0.05
 MAX_WORDS = 600_000
 
@@ -178,13 +178,16 @@ def score_toxicity(docs: DataFrame, model: dict | None, keep=("doc_id",), text:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[int]]:
-    """Texts and labels of at most ``SAMPLE_DOCUMENTS`` documents, chosen by a hash of the id."""
-    short = docs.filter(F.length("text") <= SAMPLE_LENGTH)
-    known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(short.select("doc_id"), "doc_id")
+    """Texts and labels of at most ``SAMPLE_DOCUMENTS`` documents, chosen by a hash of the id.
+
+    A passage of ``SAMPLE_LENGTH`` characters stands for a longer text.
+    """
+    known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.filter("text is not null").select("doc_id"), "doc_id")
     chosen = {row.doc_id: int(toxic) for toxic, n in SAMPLE_DOCUMENTS.items()
               for row in known.filter(F.col("toxic") == toxic).select("doc_id")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(n).collect()}
-    rows = short.filter(F.col("doc_id").isin(list(chosen))).select("doc_id", "text").collect()
+    rows = docs.filter(F.col("doc_id").isin(list(chosen)) & F.col("text").isNotNull()).select(
+        "doc_id", passage(F.col("text"), F.col("doc_id"), SAMPLE_LENGTH).alias("text")).collect()
     rows.sort(key=lambda row: (crc32(str(row.doc_id).encode()), row.text))
     return [row.text for row in rows], [chosen[row.doc_id] for row in rows]
 

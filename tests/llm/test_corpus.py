@@ -77,6 +77,29 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert [got[i] for i in range(len(texts))] == want
 
 
+def test_large_groups_of_near_copies(spark):
+    rng = random.Random(17)
+    base, texts = words(rng, 150), []
+    for i in range(500):
+        copy = list(base)
+        for _ in range(rng.randint(0, 6)):
+            copy[rng.randrange(150)] = f"new{rng.randint(0, 500)}"
+        texts.append(" ".join(copy))
+    docs, hashes = documents(spark, texts), WordHashes()
+    bags = [set(shingles(text, hashes).tolist()) for text in texts]
+    want = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if want[i] != want[j] and len(bags[i] & bags[j]) >= 0.8 * len(bags[i] | bags[j]):
+                low, high = sorted((want[i], want[j]))
+                want = [low if x == high else x for x in want]
+    for hubs, recall in ((near_duplicates.HUBS, 0.98), (None, 1.0)):
+        got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs, hubs=hubs).collect()}
+        # No class has texts of two true ones, and few true ones fall apart.
+        assert len({(got[i], want[i]) for i in range(500)}) == len(set(got.values()))
+        assert 500 - len(set(got.values())) >= recall * (500 - len(set(want)))
+
+
 def test_components_of_a_long_path(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 102), (102, 101)]
     got = {r.doc_id: r.class_id for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -200,3 +200,18 @@ def test_grades_are_ordered(spark):
     assert np.mean([round(got[i].expected_grade) == i % 3 for i in range(60)]) > 0.9
     assert (got[99].expected_grade, got[99].tail_probability) == (0.0, 0.0)
     assert quality.learn_grades(["a", "b"], [1, 1]) is None
+
+
+def test_long_documents_alone_teach_toxicity_and_quality(spark):
+    # Invented texts above the length of a sampled passage; rude and poor ones have words of their own.
+    rng = random.Random(21)
+    rows = [(i, " ".join(rng.choice(["vile", "scum", "rot"] if i % 2 and j % 3 == 0 else ["calm", "river", "stone", "lamp"])
+                         for j in range(2500)), "en", "x") for i in range(40)]
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(*toxicity.labelled_sample(docs, labels))
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
+    assert min(scores[i] for i in range(1, 40, 2)) > max(scores[i] for i in range(0, 40, 2))
+    model = quality.learn_grades(*quality.rated_sample(docs, labels.withColumnRenamed("toxic", "grade")))
+    grades = {r.doc_id: r.expected_grade for r in quality.grade_documents(docs, model, least=1).collect()}
+    assert min(grades[i] for i in range(1, 40, 2)) > max(grades[i] for i in range(0, 40, 2))
