@@ -16,16 +16,28 @@ from ipolens.llm import decontamination, languages, near_duplicates, personal_da
 from ipolens.llm.storage import stored
 
 
+USED = ("doc_id", "text", "lang", "n_chars")
+
+
+def plainly_named(docs: DataFrame) -> DataFrame:
+    """The same columns, where those that no stage uses have names that clash with nothing."""
+    return docs.toDF(*[name if name in USED else f"column_{i}" for i, name in enumerate(docs.columns)])
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents in a known language, which replaces their label; those without letters go.
 
-    Labels of the documents themselves are learned from. Without any, all stay as they are.
+    Labels of the documents themselves are learned from. Without any, all stay
+    as they are. Null and empty texts have no letters. Repeated rows are judged
+    each.
     """
     model = languages.learn_languages(languages.sample_languages(docs))
     if not model["tables"]:
         return docs
-    found = languages.identify_languages(docs, model, keep=docs.columns)
-    return found.filter(F.col("lang_pred") != languages.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    plain = plainly_named(docs)
+    found = languages.identify_languages(plain, model, keep=plain.columns)
+    known = found.filter(F.col("lang_pred") != languages.UNKNOWN).withColumn("lang", F.col("lang_pred"))
+    return known.select(plain.columns).toDF(*docs.columns)
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -59,14 +71,18 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind; all documents stay."""
+    """Replace personal data in the texts by its kind; all rows stay, and a null text becomes empty."""
     scores = personal_data.learn_classifier(personal_data.vote_counts(docs))
-    redacted = personal_data.redact_documents(docs, scores)
-    return redacted.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    plain = plainly_named(docs)
+    redacted = personal_data.redact_documents(plain, scores)
+    return redacted.withColumn("n_chars", F.length("text").cast("long")).select(plain.columns).toDF(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The piece ids of each document, as ``tokens``, by the model in the folder ``TOKENIZER_DIR``."""
+    """The piece ids of each row, as ``tokens``, by the model in the folder ``TOKENIZER_DIR``.
+
+    A null or empty text has none.
+    """
     model = sentencepieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     coded = sentencepieces.encode_documents(docs, model)
     tokens = F.when(F.col("n_tokens") > 0, F.split("ids", ",").cast("array<int>")).otherwise(F.array().cast("array<int>"))
