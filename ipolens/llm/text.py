@@ -73,6 +73,8 @@ def with_text_results(docs: DataFrame, start: Callable[[], Callable[[list[str]],
         for part, texts in parts(batches, chars):
             new = [pa.array(values, ARROW[kind]) for values, kind in zip(results(texts), added.values())]
             yield pa.RecordBatch.from_arrays([*[part.column(place) for place in places], *new], schema.names)
+        # The worker stays, for tasks of other stages too.
+        pa.default_memory_pool().release_unused()
 
     return docs.select(*map(quoted, others), F.col(quoted(text)).alias("whole_text")).mapInArrow(run, schema)
 
