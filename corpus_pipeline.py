@@ -49,6 +49,15 @@ def texts_by_row(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("row").alias("doc_id"), "document.text")
 
 
+def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents of all rows but those in ``gone``.
+
+    These are written first, so that Spark knows their size: where they are few,
+    the documents stay where they are instead of being shuffled.
+    """
+    return rows.join(stored(gone, "gone"), "row", "left_anti").select("document.*")
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each class of near-duplicates, that with the smallest id.
 
@@ -60,14 +69,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     place = F.struct(F.col("document.doc_id").isNull().alias("nameless"), "document.doc_id", "row")
     firsts = (rows.select("row", place.alias("place")).join(classes, "row")
               .groupBy("class_id").agg(F.min("place").alias("place")).select("place.row"))
-    return rows.join(firsts, "row", "left_semi").select("document.*")
+    return without(rows, classes.select("row").join(firsts, "row", "left_anti"))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark; others with the same id stay."""
     rows = numbered(docs)
     found = decontamination.contained_items(texts_by_row(rows), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return rows.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("document.*")
+    return without(rows, found.select(F.col("doc_id").alias("row")).distinct())
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
