@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from .text import with_text_results
 
 SPACE = "▁"
-MAX_WORDS = 1_000_000
-MAX_PAIRS = 400_000
+RECENT_WORDS = 150_000  # and up to as many older ones
+MAX_PAIRS = 100_000
 
 
 def read_model(path: str) -> dict:
@@ -81,6 +81,7 @@ class Codec:
         self.finder.make_automaton()
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, str] = {}
+        self.older_words: dict[str, str] = {}
         marks = "".join(map(re.escape, self.marks()))
         self.word = re.compile(f" +[{marks}]*[^ {marks}]*|[{marks}]+[^ {marks}]*|[^ {marks}]+")
 
@@ -186,14 +187,18 @@ class Codec:
         return ",".join(ids), "".join(words)[1:]
 
     def learn(self, word: str) -> str:
-        """Encode a new word, and make sure that its ids decode to the word that ``coded`` then uses."""
-        if len(self.words) >= MAX_WORDS:
-            self.words.clear()
+        """The ids of a word that isn't among the recent ones, which it joins."""
+        if len(self.words) >= RECENT_WORDS:
+            self.words, self.older_words = {}, self.words
+        coded = self.words[word] = self.older_words.get(word) or self.coded_word(word)
+        return coded
+
+    def coded_word(self, word: str) -> str:
+        """Encode a word, and make sure that its ids decode to the word that ``coded`` then uses."""
         ids = self.word_ids(word.replace(" ", SPACE))
         if self.spell(ids) != word:
             raise ValueError(f"{ids} don't decode to the word they were made from")
-        coded = self.words[word] = ",".join(map(str, ids))
-        return coded
+        return ",".join(map(str, ids))
 
     def encode(self, text: str) -> list[int]:
         return [int(i) for i in self.coded(text)[0].split(",") if i]

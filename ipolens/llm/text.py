@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
 from collections.abc import Callable, Iterator, Sequence
 
@@ -23,6 +24,14 @@ ARROW = {"string": pa.string(), "long": pa.int64(), "int": pa.int32(), "double":
          "boolean": pa.bool_(), "array<long>": pa.list_(pa.int64())}
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, since a Python worker stays for tasks of other stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def parts(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut batches, whose last column is a text, so that each holds about ``chars`` bytes of it or one longer row.
 
@@ -73,8 +82,8 @@ def with_text_results(docs: DataFrame, start: Callable[[], Callable[[list[str]],
         for part, texts in parts(batches, chars):
             new = [pa.array(values, ARROW[kind]) for values, kind in zip(results(texts), added.values())]
             yield pa.RecordBatch.from_arrays([*[part.column(place) for place in places], *new], schema.names)
-        # The worker stays, for tasks of other stages too.
-        pa.default_memory_pool().release_unused()
+        del results
+        release_memory()
 
     return docs.select(*map(quoted, others), F.col(quoted(text)).alias("whole_text")).mapInArrow(run, schema)
 
