@@ -26,20 +26,24 @@ def with_features(ipos: DataFrame) -> DataFrame:
     }).withColumns({f: F.col(f).cast("double") for f in FEATURES})
 
 
-def label_and_features(enriched: DataFrame) -> DataFrame:
+def label_and_features(enriched: DataFrame, *also: str) -> DataFrame:
     """Every row with a listing-day gain, labelled 1 when the gain is positive,
-    with its features; every security type is kept."""
+    with its features and the columns ``also``; every security type is kept."""
     rows = with_features(enriched.filter(F.col("day_gain").isNotNull()))
     return rows.select("symbol", "ipo_start_date",
-                       F.when(F.col("day_gain") > 0, 1).otherwise(0).cast("int").alias("label"), *FEATURES)
+                       F.when(F.col("day_gain") > 0, 1).otherwise(0).cast("int").alias("label"), *FEATURES, *also)
+
+
+def in_start_order(labelled: DataFrame, *ties: str) -> DataFrame:
+    """Number the rows as ``pos`` by start date, then symbol, then the columns ``ties``, NULLs last."""
+    return with_global_position(labelled, [F.col(c).asc_nulls_last() for c in ("ipo_start_date", "symbol", *ties)], "pos")
 
 
 def chronological_split(labelled: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Order by start date (NULLs last), then symbol; the first
     ``floor(train_share * n)`` rows train and the rest test. No randomness;
     positions come from a distributed sort, not a single-task window."""
-    placed = with_global_position(
-        labelled, [F.col("ipo_start_date").asc_nulls_last(), F.col("symbol").asc_nulls_last()], "pos")
+    placed = in_start_order(labelled)
     n = labelled.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     cut = int(n * train_share)
     return placed.withColumn("split", F.when(F.col("pos") <= cut, "train").otherwise("test"))

@@ -15,6 +15,18 @@ def page_gain(text) -> F.Column:
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
+def published_rows(page_rows: DataFrame) -> DataFrame:
+    """Published rows with a name key, as ``key``, ``year``, their place and the gain ``pg``."""
+    pages = page_rows.select(name_key(F.col("company")).alias("key"), F.col("year").cast("int").alias("year"),
+                             "page_id", "row", page_gain(F.col("listing_gain_text")).alias("pg"))
+    return pages.filter(F.col("key").isNotNull() & (F.col("key") != ""))
+
+
+def first_published_gain() -> F.Column:
+    """The first gain of a group of published rows that is a number (an aggregate)."""
+    return F.min_by(F.col("pg"), F.when(F.col("pg").isNotNull(), F.struct("page_id", "row")))
+
+
 def cross_check(listed: DataFrame, page_rows: DataFrame) -> DataFrame:
     """Listed IPOs matched to published rows by name key and listing year.
 
@@ -25,12 +37,8 @@ def cross_check(listed: DataFrame, page_rows: DataFrame) -> DataFrame:
     """
     ipos = listed.select("symbol", "ipo_start_date", "day_gain",
                          name_key(F.col("company_name")).alias("key"), F.year("listing_date").alias("year"))
-    pages = page_rows.select(name_key(F.col("company")).alias("key"), F.col("year").cast("int").alias("year"),
-                             "page_id", "row", page_gain(F.col("listing_gain_text")).alias("pg"))
-    pages = pages.filter(F.col("key").isNotNull() & (F.col("key") != ""))
-    matched = ipos.join(pages, ["key", "year"], "inner")
-    first = F.min_by(F.col("pg"), F.when(F.col("pg").isNotNull(), F.struct("page_id", "row")))
+    matched = ipos.join(published_rows(page_rows), ["key", "year"], "inner")
     return matched.groupBy("symbol", "ipo_start_date", "day_gain").agg(
-        F.count(F.lit(1)).alias("n_matches"), first.alias("page_gain")
+        F.count(F.lit(1)).alias("n_matches"), first_published_gain().alias("page_gain")
     ).select("symbol", "ipo_start_date", "day_gain", "page_gain",
              (F.col("day_gain") - F.col("page_gain")).alias("diff"), F.col("n_matches").cast("long"))

@@ -21,6 +21,8 @@ from ..operators import bids as B
 from ..operators import enrich as E
 from ..operators import issues as I
 from ..operators import market
+from ..operators import names
+from ..operators import revisions
 from ..operators import wide as W
 from ..operators.ordered import cumulative_mean, rolling_mean
 from ..operators.prices import price_history
@@ -233,6 +235,18 @@ def enriched_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return FS.write_table(market.group_figures(listed), f"{out}/group_figures")
 
 
+def issue_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """The history of every issue in the landed list pages."""
+    history = revisions.issue_revisions(PL.issue_records(spark, root))
+    return FS.write_table(history, f"{FS.workspace(spark, 'revisions')}/issue_revisions")
+
+
+def match_performance_names(spark: SparkSession, root: str) -> DataFrame:
+    """Issues paired with the results site's companies of similar names."""
+    pages = scrape_performance_pages(spark, root)
+    return names.match_names(PL.wide(spark, root), pages)
+
+
 def fetch_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Build the IPO dataset and write what the next fetching run should ask for."""
     out = FS.workspace(spark, "backlog")

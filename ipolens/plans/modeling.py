@@ -14,6 +14,8 @@ from ..ml import features as MF
 from ..ml import forward
 from ..ml import metrics as MM
 from ..ml import models as MD
+from ..ml import permutation
+from ..ml import reliability
 from ..sources import files as FS
 from . import pipeline as PL
 
@@ -159,3 +161,14 @@ def score_listings(spark: SparkSession, root: str) -> DataFrame:
 def walk_forward_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """How well the forest foretells each year from the years before it."""
     return forward.walk_forward(labelled(spark, root))
+
+
+def calibrated_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """How reliable the forest's probabilities are before and after calibration, from the stored enriched table."""
+    labelled = MF.label_and_features(PL.stored_ipos(spark, root), "row_id")
+    return reliability.calibrated_confidence(labelled, f"{FS.workspace(spark, 'calibration')}/forest")
+
+
+def permutation_importance(spark: SparkSession, root: str) -> DataFrame:
+    """How much each of the three models relies on each feature, from the stored enriched table."""
+    return permutation.permutation_importance(MF.label_and_features(PL.stored_ipos(spark, root), "row_id"), MODEL_KINDS)

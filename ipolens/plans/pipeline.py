@@ -107,10 +107,14 @@ def enriched(spark: SparkSession, root: str) -> DataFrame:
     return enriched_from(wide(spark, root), price_payloads(spark, root))
 
 
+def without_nan(table: DataFrame) -> DataFrame:
+    """The table with NULL for NaN."""
+    return table.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name, kind in table.dtypes if kind == "double"})
+
+
 def stored_ipos(spark: SparkSession, root: str) -> DataFrame:
     """The enriched table that an earlier run has left in ``enriched_ipos``, with NULL for NaN."""
-    table = P.read_landed(spark, root, "enriched_ipos")
-    return table.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name, kind in table.dtypes if kind == "double"})
+    return without_nan(P.read_landed(spark, root, "enriched_ipos"))
 
 
 def equity_rows(enriched_df: DataFrame) -> DataFrame:
