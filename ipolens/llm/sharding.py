@@ -32,6 +32,15 @@ def shard_of(key: str, shards: int, seed: int = 0) -> Column:
     return F.coalesce(*claims, F.lit(0)).cast("int")
 
 
+def bucket_of(columns: list[str], buckets: int, seed: int = 0) -> Column:
+    """Bucket of a row within its shard, from all its columns.
+
+    Rows of one key that differ anywhere are scattered over all buckets of
+    their shard, so a key with a large share of the table fills no single task.
+    """
+    return F.pmod(F.xxhash64(F.lit(seed + 1), *[F.col(f"`{name}`") for name in columns]), F.lit(buckets))
+
+
 def write_shards(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text", shards: int = 40,
                  bucket_bytes: int = 16 << 20, seed: int = 0) -> DataFrame:
     """Write every row of ``docs`` into shuffled shards below ``path`` and return them.
@@ -40,15 +49,15 @@ def write_shards(docs: DataFrame, path: str, key: str = "doc_id", text: str = "t
     clash), ``size`` (UTF-8 bytes of the text plus 16), ``grown_shard`` (the
     shard if there were one more), ``slot`` (place in the shard, gapless from
     0) and ``shard``. A null text has 16 bytes; rows that repeat keep a slot
-    each; an empty table gives an empty result. The keys should be mostly
-    distinct: rows of one key share a shard, and identical rows a bucket.
+    each; an empty table gives an empty result. Rows of one key share a shard,
+    and only rows that are equal in every column share a bucket.
     Records must be of types that can be sorted.
     """
     size = (F.coalesce(F.octet_length(text), F.lit(0)) + RECORD_OVERHEAD).cast("long")
     total = docs.agg(F.sum(size)).first()[0] or 0
     per_shard = total // (shards * bucket_bytes) + 1
     shard = shard_of(key, shards, seed)
-    bucket = F.pmod(F.xxhash64(F.lit(seed + 1), F.col(key)), F.lit(per_shard))
+    bucket = bucket_of(docs.columns, per_shard, seed)
 
     in_order = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (docs.select(shard.alias("shard"), bucket.alias("bucket"))

@@ -160,6 +160,18 @@ def test_shards_hold_every_record_in_gapless_slots(spark):
         assert abs(np.corrcoef(ids, range(len(ids)))[0, 1]) < 0.2
 
 
+def test_rows_of_a_frequent_key_are_scattered_over_buckets(spark):
+    docs = spark.createDataFrame([(7 if i % 3 == 0 else i, f"text {i}", None) for i in range(3000)], DOCS)
+    in_bucket = docs.filter("doc_id = 7").groupBy(sharding.bucket_of(docs.columns, 20)).count().collect()
+    assert len(in_bucket) == 20 and max(r["count"] for r in in_bucket) < 90
+    placed = sharding.write_shards(docs, shared_folder(spark, "test-key"), shards=3, bucket_bytes=2_000).collect()
+    assert sorted(r.record.text for r in placed) == sorted(f"text {i}" for i in range(3000))
+    assert len({r.shard for r in placed if r.record.doc_id == 7}) == 1
+    for shard in range(3):
+        slots = sorted(r.slot for r in placed if r.shard == shard)
+        assert slots == list(range(len(slots)))
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).filter("doc_id < 0")
     items = spark.createDataFrame([], "item_id long, text string")
