@@ -61,11 +61,11 @@ def with_document(df, body: str = "body"):
         .otherwise(F.lit(MALFORMED))
     )
     kind = F.when(first == "{", F.lit("object")).when(first == "[", F.lit("array")).otherwise(F.lit("scalar"))
+    parsed = F.when(b.isNotNull() & (b != "") & ~b.startswith("<"), _wrapped(b))
     return (
-        df.withColumn(
-            "_wrapped",
-            F.when(b.isNotNull() & (b != "") & ~b.startswith("<"), _wrapped(b)),
-        )
+        # Exploding a one-element array keeps later filters on the status from moving
+        # below the parse, where each of them would parse the body again.
+        df.select("*", F.explode(F.array(parsed)).alias("_wrapped"))
         .withColumn("status", status)
         .withColumn("doc", F.when(F.col("status") == OK, F.variant_get(w, "$[0]", "variant")))
         .withColumn("doc_kind", F.when(F.col("status") == OK, kind))
@@ -102,8 +102,4 @@ def json_number_or_text(v: Column, text_to_double) -> Column:
     quick = text_to_double(text)
     kind = F.schema_of_variant(v)
     numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    return (
-        F.when(v.isNull(), F.lit(None).cast("double"))
-        .when(quick.isNotNull(), quick)
-        .when(numeric, F.try_variant_get(v, "$", "double"))
-    )
+    return F.coalesce(quick, F.when(numeric, F.try_variant_get(v, "$", "double")))

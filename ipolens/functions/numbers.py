@@ -19,7 +19,7 @@ PLAIN_DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
 def _no_commas(col: Column) -> Column:
-    return F.regexp_replace(col, ",", "")
+    return F.replace(col, F.lit(","), F.lit(""))
 
 
 def first_number(col: Column) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # Characters that Python's str.strip() removes by default: ASCII white space,
 # the four information separators, NEL, NBSP and the Unicode space separators.
 PY_WHITESPACE = (
-    r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+    "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
 # Cells that mean "no value" in landed text, compared exactly (no trimming).
@@ -19,10 +19,9 @@ NULL_TOKENS = ("-", "", "nan")
 def strip_ws(col: Column) -> Column:
     """Remove outer white space the way Python's ``str.strip()`` does.
 
-    Spark's ``trim`` only removes spaces, so tabs, newlines and Unicode
-    spaces need a pattern.
+    Spark's ``trim`` only removes spaces unless it is told the characters.
     """
-    return F.regexp_replace(col, f"^{PY_WHITESPACE}+|{PY_WHITESPACE}+$", "")
+    return F.btrim(col, F.lit(PY_WHITESPACE))
 
 
 def null_sentinel(col: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
@@ -32,7 +31,7 @@ def null_sentinel(col: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
 
 def strip_quotes(col: Column) -> Column:
     """Remove every leading and trailing double quote."""
-    return F.regexp_replace(col, r'^"+|"+$', "")
+    return F.btrim(col, F.lit('"'))
 
 
 def registrar_name(col: Column) -> Column:

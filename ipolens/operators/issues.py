@@ -83,30 +83,30 @@ def issue_attributes(doc) -> F.Column:
 
     Titles are stripped and mapped; per column the first mapped item wins,
     even when its value is empty. Values lose outer white space, then all
-    leading and trailing double quotes; a NULL value counts as empty. One
-    ``transform`` maps and cleans each item once and one ``aggregate`` folds
-    the items into the struct, keeping the first value per column.
+    leading and trailing double quotes; a NULL value counts as empty. Each item
+    is mapped and cleaned once, and each column then looks up its first item.
     """
     title_map = F.create_map(*[F.lit(x) for kv in ISSUE_INFO_TITLES.items() for x in kv])
     pairs = F.filter(
         F.transform(issue_info_items(doc), lambda x: as_struct(x, "title string, value string")),
         lambda p: p.isNotNull(),
     )
-    mapped = F.transform(
-        pairs,
-        lambda p: F.struct(
-            F.try_element_at(title_map, strip_ws(F.coalesce(p["title"], F.lit("")))).alias("col"),
-            strip_quotes(strip_ws(F.coalesce(p["value"], F.lit("")))).alias("value"),
-        ),
-    )
-    empty = F.struct(*[F.lit(None).cast("string").alias(c) for c in ATTRIBUTE_COLUMNS])
 
-    def keep_first(acc, m):
+    def looked_up(items):
+        columns = F.transform(
+            items, lambda p: F.try_element_at(title_map, strip_ws(F.coalesce(p["title"], F.lit("")))))
+        values = F.transform(items, lambda p: strip_quotes(strip_ws(F.coalesce(p["value"], F.lit("")))))
+        return F.struct(columns.alias("columns"), values.alias("values"))
+
+    def first_values(found):
         return F.struct(*[
-            F.coalesce(acc[c], F.when(m["col"] == F.lit(c), m["value"])).alias(c) for c in ATTRIBUTE_COLUMNS
+            F.get(found["values"], (F.array_position(found["columns"], c) - 1).cast("int")).alias(c)
+            for c in ATTRIBUTE_COLUMNS
         ])
 
-    return F.when(mapped.isNotNull(), F.aggregate(mapped, empty, keep_first))
+    # A lambda binds its argument once, so 14 look-ups share the mapped items.
+    by_column = F.transform(F.array(pairs), looked_up)
+    return F.when(pairs.isNotNull(), F.get(F.transform(by_column, first_values), F.lit(0)))
 
 
 def has_issue_info(doc) -> F.Column:
