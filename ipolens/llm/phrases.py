@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from .repeats import packed, unpacked
 from .storage import stored
-from .text import MULTIPLIER, mixed, sliced
+from .text import MULTIPLIER, mixed, release_memory, sliced
 
 LONGEST = 4  # words
 FEWEST = 30  # occurrences
@@ -118,6 +118,7 @@ def candidate_filter(docs: DataFrame, total: int, fewest: int) -> tuple[np.ndarr
         for shard in shards(batches, SHARD_BYTES):
             share = max(1, ceil(fewest * shard.bytes / max(total, 1)))
             slack = share - 1
+            words = keys = first = n = found = bucket = rows = None
             for language, words in shard.languages():
                 rows = [(None, None, None, language, int(np.count_nonzero(words)), slack)]
                 slack = 0  # a shard's counts once
@@ -132,6 +133,8 @@ def candidate_filter(docs: DataFrame, total: int, fewest: int) -> tuple[np.ndarr
                         rows.append((int(bucket[start]), packed(found[start:end], "<u8"), packed(n[start:end], "<u4"), None, None, None))
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, (_, kind) in zip(zip(*rows), kinds)],
                                                  [name for name, _ in kinds])
+            del shard, words, keys, first, n, found, bucket, rows
+            release_memory()
 
     reports = stored(docs.mapInArrow(mine, REPORT), "phrase-reports")
     missing = fewest - (reports.agg(F.sum("slack")).first()[0] or 0)
@@ -185,6 +188,7 @@ def frequent_phrases(docs: DataFrame, fewest: int = FEWEST, text: str = "text")
                     phrases = [" ".join(names[i] for i in row) for row in words[first[:, None] + np.arange(size)].tolist()]
                     yield pa.RecordBatch.from_arrays([pa.array([language] * len(n), pa.string()), pa.array(phrases, pa.string()), pa.array(n)],
                                                      ["lang", "phrase", "a"])
+            release_memory()
 
     counted = texts.mapInArrow(recount, "lang string, phrase string, a long").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
     return stored(counted.filter(F.col("a") >= fewest), "phrases"), sizes
