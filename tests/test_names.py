@@ -3,6 +3,7 @@
 import random
 from datetime import date
 
+from ipolens.operators import names
 from ipolens.operators.names import match_names
 
 ISSUES = "symbol string, ipo_start_date date, company_name string, listing_date date"
@@ -57,3 +58,21 @@ def test_pairs_equal_those_of_comparing_all(spark):
 def test_without_pages(spark):
     issues = spark.createDataFrame([("A", date(2020, 1, 1), "Ab Ltd", date(2020, 1, 9))], ISSUES)
     assert match_names(issues, spark.createDataFrame([], PAGES)).count() == 0
+
+
+def test_names_that_are_taken_meet_no_others(spark, monkeypatch):
+    gone_through, best_pairs = [], names.best_pairs
+
+    def counted(pairs):
+        gone_through.append(pairs.count())
+        return best_pairs(pairs)
+
+    monkeypatch.setattr(names, "best_pairs", counted)
+    # Any two of these names share more than 0.6 of their substrings.
+    spelt = [f"{i:03d} Infrastructure Technologies" for i in range(200)]
+    issues = [(f"S{i}", date(2020, 1, 1), name, date(2020, 3, 1)) for i, name in enumerate(spelt)]
+    pages = [(0, i, 2020, name, "1%") for i, name in enumerate(spelt)]
+    found = match_names(spark.createDataFrame(issues, ISSUES),
+                        spark.createDataFrame([(p, r, y, name.lower().replace(" ", ""), g) for p, r, y, name, g in pages], PAGES)).collect()
+    assert len(found) == 200 and all(row.similarity == 1 for row in found)
+    assert sum(gone_through) < 10 * 200
