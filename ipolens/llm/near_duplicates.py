@@ -12,7 +12,8 @@ their multisets are compared. Near copies usually stem from one text, and the
 closer a text is to it, the more bands it shares with the others. So in each band
 all texts meet the one that shares most, and a group of n near copies takes about
 n comparisons. Where a band's texts don't end up in one class, they also meet the
-next few. On request they all meet each other, which takes the square of n.
+next few, then more at a time, until the band is in one class or all its texts of
+different classes have been compared.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from .text import WordHashes, mixed, release_memory, shingles, with_text_results
 BANDS, ROWS = 60, 8
 PLACES = BANDS * ROWS
 SIMILARITY = 0.8
-HUBS = 5  # texts of a band that all others meet
+HUBS = 5  # texts of a band that all others meet at first
+MORE_HUBS = 16  # times as many in each further round
 POINTS = 1 << 17  # drawn at a time
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -157,9 +159,10 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", hubs: int | None
     no other links. Ids should be distinct; an empty table gives an empty
     result.
 
-    ``hubs`` texts of each band are compared with all others in it; with
-    ``None``, all are. That finds the last links on the fringe of large groups,
-    where texts are hardly similar enough to any other.
+    ``hubs`` texts of each band (64 with ``None``) are compared with all others in
+    it at first. The rest are compared only with those of other classes, which
+    finds the last links on the fringe of large groups, where texts are hardly
+    similar enough to any other. So the number changes the work, not the classes.
     """
     all_signed = stored(signed(docs, text), "signatures")
     texts = all_signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
@@ -175,7 +178,7 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", hubs: int | None
     links = stored(similar_pairs(unordered(shared.join(firsts, "key")), bags), "links")
     classes = components(links)
     done, last = 1, hubs or 64
-    while done < last:
+    while True:
         # Bands whose texts are still in several classes.
         members = shared.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
         several = (members.groupBy("key").agg(F.count("*").alias("size"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
@@ -190,7 +193,7 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", hubs: int | None
         if not new.isEmpty():
             links = links.union(new)
             classes = components(links)
-        done, last = last, last if hubs else last * 16
+        done, last = last, last * MORE_HUBS
     found = texts.select("digest", "doc_id").join(classes, "doc_id", "left").select(
         "digest", F.coalesce("class_id", "doc_id").alias("class_id"))
     return all_signed.select("doc_id", "digest").join(found, "digest").select("doc_id", "class_id")

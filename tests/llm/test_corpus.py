@@ -93,7 +93,7 @@ def test_large_groups_of_near_copies(spark):
             if want[i] != want[j] and len(bags[i] & bags[j]) >= 0.8 * len(bags[i] | bags[j]):
                 low, high = sorted((want[i], want[j]))
                 want = [low if x == high else x for x in want]
-    for hubs, recall in ((near_duplicates.HUBS, 0.98), (None, 1.0)):
+    for hubs, recall in ((near_duplicates.HUBS, 1.0), (None, 1.0)):
         got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs, hubs=hubs).collect()}
         # No class has texts of two true ones, and few true ones fall apart.
         assert len({(got[i], want[i]) for i in range(500)}) == len(set(got.values()))
