@@ -12,8 +12,9 @@ their multisets are compared. Near copies usually stem from one text, and the
 closer a text is to it, the more bands it shares with the others. So in each band
 all texts meet the one that shares most, and a group of n near copies takes about
 n comparisons. Where a band's texts don't end up in one class, they also meet the
-next few, then more at a time, until the band is in one class or all its texts of
-different classes have been compared.
+next few. What is then still in different classes is searched by prefix filtering:
+two similar texts share one of their rarest shingles, which far copies of the same
+text do not. So the last links are found without comparing all with all.
 """
 
 from __future__ import annotations
@@ -28,13 +29,12 @@ from pyspark.sql import functions as F
 
 from .components import components
 from .storage import stored
-from .text import WordHashes, mixed, release_memory, shingles, with_text_results
+from .text import WordHashes, mixed, parts, release_memory, shingles, with_text_results
 
 BANDS, ROWS = 60, 8
 PLACES = BANDS * ROWS
 SIMILARITY = 0.8
-HUBS = 5  # texts of a band that all others meet at first
-MORE_HUBS = 16  # times as many in each further round
+HUBS = 5  # texts of a band that all others meet
 POINTS = 1 << 17  # drawn at a time
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -150,6 +150,57 @@ def similar_pairs(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     return joined.mapInArrow(verify, pairs.select("a", "b").schema)
 
 
+def counted_shingles(texts: DataFrame) -> DataFrame:
+    """One row for each shingle of a ``bag``, the second of equal ones being another shingle than the first.
+
+    Keeps ``doc_id`` and ``class_id`` and adds ``size``, the shingles of the text, and ``shingle``.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, bags in parts(batches, 2_000_000):
+            sizes = np.array([len(bag) // 4 for bag in bags])
+            owner = np.repeat(np.arange(len(bags)), sizes)
+            shingle = np.frombuffer(b"".join(bags), np.uint32).astype(np.int64)
+            first = np.flatnonzero((np.diff(shingle, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
+            level = np.arange(len(shingle)) - np.repeat(first, np.diff(first, append=len(shingle)))
+            kept = part.select(["doc_id", "class_id"]).take(pa.array(owner))
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(sizes[owner]), pa.array((shingle << 31) + level)],
+                                             ["doc_id", "class_id", "size", "shingle"])
+        release_memory()
+
+    texts = texts.select("doc_id", "class_id", "bag")
+    schema = texts.select("doc_id", "class_id", F.lit(0).cast("long").alias("size"), F.lit(0).cast("long").alias("shingle")).schema
+    return texts.mapInArrow(count, schema)
+
+
+def rare_pairs(texts: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` of different classes that can be similar enough, by their rarest shingles.
+
+    ``texts`` has ``doc_id``, ``class_id`` and ``bag``. Put the shingles of each
+    text in order, rare ones first. What two texts have in common begins with
+    some shingle, and nothing before it counts. So the size of the rest limits
+    how large the other text can be, and similar texts meet at a shingle where
+    both are within the other's limit.
+    """
+    common = F.count("*").over(Window.partitionBy("shingle"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("texts", "shingle"))
+    largest = F.floor((F.col("size") - F.col("place") + 1) * (1 + 1 / SIMILARITY)) - F.col("size")
+    ordered = counted_shingles(texts).withColumn("texts", common).withColumn("place", place).withColumn("largest", largest)
+    rare = stored(ordered.filter(F.col("largest") >= F.col("size") * SIMILARITY).filter("texts > 1").select(
+        "shingle", "doc_id", "class_id", "size", "largest"), "rare-shingles")
+
+    by_class = rare.groupBy("shingle", "class_id").agg(
+        F.count("*").alias("n"), F.min("size").alias("low"), F.max("largest").alias("high"))
+    shared = by_class.groupBy("shingle").agg(
+        F.max_by("class_id", "n").alias("main"), F.count("*").alias("classes"), F.min("low").alias("low"), F.max("high").alias("high"))
+    met = stored(rare.join(shared.filter("classes > 1"), "shingle").filter("largest >= low and size <= high").select(
+        *rare.columns, "main"), "rare-shingles")
+    # Of two classes, one at most is the main one of a shingle, whose many texts need not meet each other.
+    others = met.filter("class_id != main").drop("main").toDF("shingle", "hub", "hub_class", "hub_size", "hub_largest")
+    return unordered(met.join(others, "shingle").filter(
+        "class_id != hub_class and size <= hub_largest and hub_size <= largest"))
+
+
 def near_duplicate_classes(docs: DataFrame, text: str = "text", hubs: int | None = HUBS) -> DataFrame:
     """The class of near-duplicates of every document: ``doc_id`` and ``class_id``, its smallest id.
 
@@ -160,9 +211,10 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", hubs: int | None
     result.
 
     ``hubs`` texts of each band (64 with ``None``) are compared with all others in
-    it at first. The rest are compared only with those of other classes, which
-    finds the last links on the fringe of large groups, where texts are hardly
-    similar enough to any other. So the number changes the work, not the classes.
+    it. The rest are compared only with those of other classes with which they
+    share rare shingles, which finds the last links on the fringe of large groups,
+    where texts are hardly similar enough to any other. So the number changes the
+    work, not the classes.
     """
     all_signed = stored(signed(docs, text), "signatures")
     texts = all_signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
@@ -177,23 +229,32 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", hubs: int | None
     firsts = shared.groupBy("key").agg(F.max("share").alias("share")).select("key", "share.hub")
     links = stored(similar_pairs(unordered(shared.join(firsts, "key")), bags), "links")
     classes = components(links)
-    done, last = 1, hubs or 64
-    while True:
-        # Bands whose texts are still in several classes.
+    hubs = hubs or 64
+
+    def in_open_bands(met: int) -> DataFrame:
+        """Texts of bands that are still in several classes, though ``met`` of their texts have met all others."""
         members = shared.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
         several = (members.groupBy("key").agg(F.count("*").alias("size"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-                   .filter((F.col("size") > done + 1) & (F.col("low") < F.col("high"))).select("key"))
-        open_bands = stored(members.join(several, "key"), "open-bands")
-        if open_bands.isEmpty():
-            break
+                   .filter((F.col("size") > met + 1) & (F.col("low") < F.col("high"))).select("key"))
+        return stored(members.join(several, "key"), "open-bands")
+
+    def next_pairs(members: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("share")))
-        next_hubs = open_bands.withColumn("place", place).filter(F.col("place") <= last).filter(F.col("place") > done).select(
+        others = members.withColumn("place", place).filter(F.col("place").between(2, hubs)).select(
             "key", "share.hub", F.col("class_id").alias("hub_class"))
-        new = stored(similar_pairs(unordered(open_bands.join(next_hubs, "key").filter("class_id != hub_class")), bags), "links")
+        return unordered(members.join(others, "key").filter("class_id != hub_class"))
+
+    def last_pairs(members: DataFrame) -> DataFrame:
+        return rare_pairs(bags.join(members.select("doc_id", "class_id").distinct(), "doc_id"))
+
+    for met, pairs in ((1, next_pairs), (hubs, last_pairs)):
+        members = in_open_bands(met)
+        if members.isEmpty():
+            break
+        new = stored(similar_pairs(pairs(members), bags), "links")
         if not new.isEmpty():
             links = links.union(new)
             classes = components(links)
-        done, last = last, last * MORE_HUBS
     found = texts.select("digest", "doc_id").join(classes, "doc_id", "left").select(
         "digest", F.coalesce("class_id", "doc_id").alias("class_id"))
     return all_signed.select("doc_id", "digest").join(found, "digest").select("doc_id", "class_id")

@@ -100,6 +100,29 @@ def test_large_groups_of_near_copies(spark):
         assert 500 - len(set(got.values())) >= recall * (500 - len(set(want)))
 
 
+def test_far_copies_of_one_text_are_not_all_compared(spark, monkeypatch):
+    rng = random.Random(5)
+    base, texts = words(rng, 150), []
+    for i in range(300):  # similarity of 0.7 or so to each other
+        copy = list(base)
+        for at in range(rng.randrange(30), 150, 40):
+            copy[at] = f"new{i}x{at}"
+        texts.append(" ".join(copy))
+    texts += [f"{text} end" for text in texts[:3]]  # links that only the last search can find
+    compared = []
+    similar = near_duplicates.similar_pairs
+
+    def counted(pairs, bags):
+        compared.append(pairs.count())
+        return similar(pairs, bags)
+
+    monkeypatch.setattr(near_duplicates, "similar_pairs", counted)
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()}
+    assert all(got[300 + i] == got[i] for i in range(3))
+    assert len(set(got.values())) > 100
+    assert sum(compared[2:]) < len(texts)  # after each band's texts have met a few
+
+
 def test_components_of_a_long_path(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 102), (102, 101)]
     got = {r.doc_id: r.class_id for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
