@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from .text import with_text_results
 
 SPACE = "▁"
-RECENT_WORDS = 150_000  # and up to as many older ones
-MAX_PAIRS = 100_000
+RECENT_WORDS = 100_000  # and up to as many older ones
+MAX_PAIRS = 250_000
 
 
 def read_model(path: str) -> dict:
@@ -77,8 +77,12 @@ class Codec:
         self.finder = ahocorasick.Automaton()
         for piece in self.pieces:
             if self.merged(piece) == [piece]:  # others are never the outcome of merges
-                self.finder.add_word(piece, len(piece))
+                self.finder.add_word(piece, piece)
+        # All pieces at one place of a text are beginnings of the longest one there.
+        self.shorter = {piece: next((piece[:end] for end in range(len(piece) - 1, 0, -1) if piece[:end] in self.finder), "")
+                        for piece in self.finder}
         self.finder.make_automaton()
+        self.letters = frozenset(piece for piece in self.pieces if len(piece) == 1)
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, str] = {}
         self.older_words: dict[str, str] = {}
@@ -87,7 +91,7 @@ class Codec:
 
     def marks(self) -> set[str]:
         """Characters, such as commas, that no piece holds behind a letter: words can be cut there as well."""
-        marks = {char for piece in self.pieces for char in piece if not char.isalnum()} | {"\n"}
+        marks = {char for piece in self.pieces for char in piece if not (char.isalpha() or char.isdecimal())} | {"\n"}
         marks.discard(SPACE)
         while True:
             joined = {b for piece in self.pieces for a, b in zip(piece, piece[1:])
@@ -132,31 +136,29 @@ class Codec:
 
     def cover(self, text: str) -> list[str]:
         """The pieces of a text in which every character is a piece."""
-        found = [text[end + 1 - length:end + 1] for end, length in self.finder.iter_long(text)]
-        if all(map(self.fits, found, found[1:])):
-            return found  # the longest pieces from the left get on with each other
-        lengths: list[list[int]] = [[] for _ in text]
-        for end, length in self.finder.iter(text):
-            lengths[end + 1 - length].append(length)
+        longest = [""] * (len(text) + 1)
+        for end, piece in self.finder.iter(text):
+            longest[end + 1 - len(piece)] = piece  # longer ones end later
+        pairs, shorter = self.pairs, self.shorter
         failed = bytearray(len(text) + 1)
-        found = []
-        tried: list[int] = []  # how many of the pieces at its place each found one had behind it
-        at, choice = 0, len(lengths[0]) - 1
+        found: list[str] = []
+        at, last, piece = 0, "", longest[0]
         while at < len(text):
-            while choice >= 0:
-                end = at + lengths[at][choice]
-                if not failed[end] and (not found or self.fits(found[-1], text[at:end])):
-                    break
-                choice -= 1
-            if choice >= 0:
-                found.append(text[at:end])
-                tried.append(choice)
-                at = end
-                choice = len(lengths[at]) - 1 if at < len(text) else 0
+            while piece:
+                if not failed[at + len(piece)]:
+                    fits = pairs.get((last, piece)) if last else True
+                    if fits or (fits is None and self.fits(last, piece)):
+                        break
+                piece = shorter[piece]
+            if piece:
+                found.append(piece)
+                at += len(piece)
+                last, piece = piece, longest[at]
             else:
                 failed[at] = 1
-                at -= len(found.pop())
-                choice = tried.pop() - 1
+                at -= len(last)
+                piece = shorter[found.pop()]
+                last = found[-1] if found else ""
         return found
 
     def word_ids(self, word: str) -> list[int]:
@@ -166,10 +168,12 @@ class Codec:
             alone = not rest or rest[0] == self.pieces[SPACE][0]
             run = self.merged(SPACE * (spaces if alone else spaces - 1))
             return [self.pieces[p][0] for p in run] + rest[alone:]
+        if self.letters.issuperset(word):
+            return [self.pieces[p][0] for p in self.cover(word)]
         ids: list[int] = []
         start = 0
         for at in range(len(word) + 1):
-            if at == len(word) or word[at] not in self.pieces:
+            if at == len(word) or word[at] not in self.letters:
                 if at > start:
                     ids += [self.pieces[p][0] for p in self.cover(word[start:at])]
                 if at < len(word):

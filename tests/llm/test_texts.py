@@ -27,6 +27,12 @@ def test_pieces_equal_those_of_the_library():
         assert codec.decode(ids) == library.decode(ids)
 
 
+def test_words_are_cut_before_commas():
+    codec = sentencepieces.Codec(sentencepieces.read_model(MODEL))
+    codec.encode("one, one. one; one")
+    assert set(codec.words) == {" one", ",", ".", ";"}
+
+
 def test_encoding_odd_rows(spark):
     coded = sentencepieces.encode_documents(spark.createDataFrame(ODD, DOCS), sentencepieces.read_model(MODEL)).collect()
     assert [(r.doc_id, r.n_tokens > 0, r.decoded) for r in sorted(coded)] == [
