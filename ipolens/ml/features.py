@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.categories import is_sme
 from ..functions.numbers import digits_or_dots
-from ..operators.ordered import quantiles, with_global_position
+from ..operators.ordered import column_medians, with_global_position
 
 # Model features in fixed order.
 FEATURES = ("issue_price", "issue_size_numeric", "qib_subscription", "nii_subscription",
@@ -49,13 +49,6 @@ def chronological_split(labelled: DataFrame, train_share: float = TRAIN_SHARE) -
     return placed.withColumn("split", F.when(F.col("pos") <= cut, "train").otherwise("test"))
 
 
-def _long(train: DataFrame) -> DataFrame:
-    return train.select(F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.lit(i + 1).alias("position"), F.col(f).alias("v"))
-        for i, f in enumerate(FEATURES)
-    ])).alias("x")).select("x.feature", "x.position", "x.v")
-
-
 def fit_preprocessing(train: DataFrame) -> DataFrame:
     """Median imputation and standard scaling fitted on training rows only.
 
@@ -64,20 +57,14 @@ def fit_preprocessing(train: DataFrame) -> DataFrame:
     imputing; ``scale`` is the deviation, or 1 when it is 0. An all-NULL
     feature imputes 0.
     """
-    long = _long(train)
-    med = quantiles(long, ["feature"], "v", {"median": 0.5})
-    features = train.sparkSession.createDataFrame(
-        [(f, i + 1) for i, f in enumerate(FEATURES)], "feature string, position int")
-    filled = long.join(F.broadcast(med), "feature", "left").withColumn(
-        "x", F.coalesce(F.col("v"), F.col("median"), F.lit(0.0)))
-    stats = filled.groupBy("feature").agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("std"))
-    return (
-        features.join(F.broadcast(med), "feature", "left").join(F.broadcast(stats), "feature", "left")
-        .select("feature", F.col("position").cast("int"), "median",
-                F.coalesce("mean", F.lit(0.0)).alias("mean"), F.coalesce("std", F.lit(0.0)).alias("std"))
-        .withColumn("scale", F.when(F.col("std") == 0, F.lit(1.0)).otherwise(F.col("std")))
-        .orderBy("position")
-    )
+    medians = column_medians(train, FEATURES)
+    filled = {f: F.coalesce(F.col(f), F.lit(medians[f]), F.lit(0.0)) for f in FEATURES}
+    stats = train.agg(*[F.avg(x).alias(f"mean_{f}") for f, x in filled.items()],
+                      *[F.stddev_pop(x).alias(f"std_{f}") for f, x in filled.items()]).first()
+    rows = [(f, i, medians[f], stats[f"mean_{f}"] or 0.0, stats[f"std_{f}"] or 0.0) for i, f in enumerate(FEATURES, 1)]
+    return train.sparkSession.createDataFrame(
+        [(*row, row[-1] or 1.0) for row in rows],
+        "feature string, position int, median double, mean double, std double, scale double")
 
 
 def preprocessing_statement(params: list[dict]) -> str:

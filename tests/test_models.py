@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ipolens.ml import features as MF
 from ipolens.ml import forward
 from ipolens.ml import models as MD
+from ipolens.operators.ordered import column_medians
 from ipolens.sources import files as FS
 
 SCHEMA = "symbol string, ipo_start_date date, label int, " + ", ".join(f"{f} double" for f in MF.FEATURES)
@@ -84,3 +85,18 @@ def test_years_are_foretold_from_earlier_ones_alone(spark):
     assert first[2018] == second[2018] and first[2019] != second[2019]
     assert first[2018][:3] == (60, 30, pytest.approx(sum(row[2] for row in rows[60:90]) / 0.3))
     assert first[2019][4] > 0.7
+
+
+def test_preprocessing_counts_what_lies_beside_the_medians(spark):
+    rng = random.Random(8)
+    columns = [[rng.choice([None, rng.gauss(0, 9)]) for _ in range(n)] + [None] * (3001 - n) for n in (3001, 3000, 2, 1, 0)]
+    columns += [[float(rng.randrange(2)) for _ in range(3001)], [1.0, 2.0] * 1500 + [None], [7.0] * 3001, [float(i) for i in range(3001)]]
+    rows = spark.createDataFrame(list(zip(*columns)), ", ".join(f"{f} double" for f in MF.FEATURES))
+    medians = column_medians(rows, MF.FEATURES)
+    for fitted, values in zip(MF.fit_preprocessing(rows).collect(), columns):
+        known = [v for v in values if v is not None]
+        median = float(np.median(known)) if known else None
+        filled = [(median or 0.0) if v is None else v for v in values]
+        assert fitted.median == medians[fitted.feature] == (median if median is None else pytest.approx(median))
+        assert (fitted.mean, fitted.std) == (pytest.approx(np.mean(filled)), pytest.approx(np.std(filled)))
+        assert fitted.scale == (fitted.std or 1)
