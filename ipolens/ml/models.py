@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 from .features import FEATURES, balanced_weights, fit_preprocessing, preprocessing_statement
 
 SEED = 42
+# Partitions of a forest's training rows. Boosted trees run hundreds of short jobs, which more tasks only slow down.
+FOREST_PARTITIONS = 24
+# The fewest training rows that are worth a task, and the most of one.
+FEWEST_ROWS = 4_000
+MOST_ROWS = 100_000
 
 
 def preprocessing_stages(train: DataFrame) -> list:
@@ -38,9 +43,12 @@ def logistic(n_train: int) -> LogisticRegression:
 
 
 def forest() -> RandomForestClassifier:
-    """200 trees of depth at most 8, three features per split, class-balanced weights."""
+    """200 trees of depth at most 8, three features per split, class-balanced weights.
+
+    Each row keeps its node in every tree, instead of walking down from the roots at each level.
+    """
     return RandomForestClassifier(numTrees=200, maxDepth=8, featureSubsetStrategy="sqrt",
-                                  weightCol="weight", seed=SEED)
+                                  weightCol="weight", cacheNodeIds=True, seed=SEED)
 
 
 def boosting() -> GBTClassifier:
@@ -54,10 +62,15 @@ def with_weights(train: DataFrame) -> DataFrame:
     return train.join(F.broadcast(w), "label", "left")
 
 
-def in_fixed_layout(train: DataFrame, rows: int = 100_000) -> DataFrame:
+def in_fixed_layout(train: DataFrame, wanted: int = 1) -> DataFrame:
     """The rows in partitions that only their positions decide: trees draw
-    their samples by partition, so the same seed then gives the same model."""
-    return train.repartition(train.count() // rows + 1, "pos").sortWithinPartitions("pos")
+    their samples by partition, so the same seed then gives the same model.
+
+    There are ``wanted`` partitions, or fewer for few rows and more for very many.
+    """
+    n = train.count()
+    parts = max(min(n // FEWEST_ROWS + 1, wanted), n // MOST_ROWS + 1)
+    return train.repartition(parts, "pos").sortWithinPartitions("pos")
 
 
 def fit(kind: str, train: DataFrame) -> PipelineModel:
@@ -67,7 +80,7 @@ def fit(kind: str, train: DataFrame) -> PipelineModel:
     if kind == "logistic":
         est = logistic(train.count())
     elif kind == "forest":
-        est, data = forest(), in_fixed_layout(with_weights(train))
+        est, data = forest(), in_fixed_layout(with_weights(train), FOREST_PARTITIONS)
     elif kind == "boosting":
         est, data = boosting(), in_fixed_layout(train)
     else:

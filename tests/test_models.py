@@ -100,3 +100,13 @@ def test_preprocessing_counts_what_lies_beside_the_medians(spark):
         assert fitted.median == medians[fitted.feature] == (median if median is None else pytest.approx(median))
         assert (fitted.mean, fitted.std) == (pytest.approx(np.mean(filled)), pytest.approx(np.std(filled)))
         assert fitted.scale == (fitted.std or 1)
+
+
+def test_training_rows_are_shared_between_tasks(spark):
+    rows = spark.range(60_000).withColumnRenamed("id", "pos")
+    sizes = [row["count"] for row in MD.in_fixed_layout(rows, MD.FOREST_PARTITIONS).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 10_000
+
+
+def test_forest_rows_keep_their_nodes():
+    assert MD.forest().getCacheNodeIds()
