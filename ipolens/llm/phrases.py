@@ -13,8 +13,8 @@ passes:
 Pass one knows phrases by hashes and may let in too many, never too few. Its
 candidates form a bitmap of fixed size, so that what every task needs doesn't
 grow with the corpus. As the number of shards grows, a share falls to a single
-occurrence; then pass one alone counts exactly, and shuffles all phrases of each
-shard, about six bytes each.
+occurrence, and all phrases of each shard are shuffled. So their hashes are short
+and travel as the steps from one to the next, which compress well.
 """
 
 from __future__ import annotations
@@ -43,6 +43,7 @@ SHARD_BYTES = 32 << 20  # of text
 RECOUNT_BYTES = 8 << 20  # of text whose phrases are counted together in the second pass
 RANGE_BYTES = 16 << 20  # of text whose phrases are added up together
 FILTER_BITS = 27
+KEY_BITS = 40  # of the hashes by which shards report phrases
 BLOCK = 1 << 18  # words whose phrases are hashed at a time
 NO_LANGUAGE = "und"
 STOP = b"."
@@ -123,14 +124,16 @@ def candidate_filter(docs: DataFrame, total: int, fewest: int) -> tuple[np.ndarr
                 rows = [(None, None, None, language, int(np.count_nonzero(words)), slack)]
                 slack = 0  # a shard's counts once
                 for _, _, keys in phrase_keys(shard, language, words):
+                    keys >>= np.uint64(64 - KEY_BITS)
                     keys.sort()
                     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
                     n = np.diff(first, append=len(keys))
                     found, n = keys[first[n >= share]], n[n >= share] - (share - 1)
-                    bucket = (found >> np.uint64(63 - bucket_bits) >> np.uint64(1)).astype(np.int64)
+                    bucket = (found >> np.uint64(KEY_BITS - bucket_bits)).astype(np.int64)
                     cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
                     for start, end in zip(cuts, [*cuts[1:], len(found)]):
-                        rows.append((int(bucket[start]), packed(found[start:end], "<u8"), packed(n[start:end], "<u4"), None, None, None))
+                        steps = np.diff(found[start:end], prepend=np.uint64(0))
+                        rows.append((int(bucket[start]), packed(steps, "<u8"), packed(n[start:end], "<u4"), None, None, None))
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, (_, kind) in zip(zip(*rows), kinds)],
                                                  [name for name, _ in kinds])
             del shard, words, keys, first, n, found, bucket, rows
@@ -141,10 +144,10 @@ def candidate_filter(docs: DataFrame, total: int, fewest: int) -> tuple[np.ndarr
     segment_bits = FILTER_BITS - bucket_bits
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, place = np.unique(unpacked(rows["keys"], "<u8"), return_inverse=True)
+        keys, place = np.unique(np.concatenate([unpacked([steps], "<u8").cumsum() for steps in rows["keys"]]), return_inverse=True)
         enough = np.bincount(place, unpacked(rows["excess"], "<u4")) >= missing
         segment = np.zeros(1 << segment_bits, bool)
-        segment[(keys[enough] >> np.uint64(64 - FILTER_BITS)) & np.uint64(len(segment) - 1)] = True
+        segment[(keys[enough] >> np.uint64(KEY_BITS - FILTER_BITS)) & np.uint64(len(segment) - 1)] = True
         return pd.DataFrame({"bucket": rows["bucket"].iloc[:1], "segment": [zlib.compress(np.packbits(segment).tobytes(), 1)]})
 
     found = reports.filter("bucket is not null").select("bucket", "keys", "excess").groupBy("bucket").applyInPandas(
